@@ -9,11 +9,15 @@ return the written result read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerkit.operators.mutate import replace_table
 from ledgerkit.plans import payments as pay
-from ledgerkit.plans import sales
-from ledgerkit.sources.tables import Tables
+from ledgerkit.plans import sales, star
+from ledgerkit.session import output_dir
+from ledgerkit.sources.tables import PAYMENT_COLUMNS, Tables
 
 # --------------------------------------------------------------------------
 # Payments reporting
@@ -188,3 +192,77 @@ def approx_hourly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_merchant_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_merchant_distinct_cards(
         Tables(spark, data_dir).current_payments("business_id", "card_id"))
+
+
+# --------------------------------------------------------------------------
+# Star schema load and maintenance
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def ingest_payment_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the star schema; returns the loaded fact table.
+
+    Also written: every delivery with its load status (the skipped rows are
+    the repeated-key report), the dimension tables, and the orphan report.
+    """
+    t = Tables(spark, data_dir)
+    load = star.load_star(t.payments(), t.cardholders(), t.cards(), t.merchants())
+    root = output_dir(spark, "payment_star")
+    paths = star.write_star(load, root)
+    fact = spark.read.parquet(paths["payments"]).filter(F.col("load_status") == "loaded") \
+                .drop("load_status")
+    orphans = star.payment_orphan_audit(fact, t.cards(), t.merchants(), t.cardholders(), t.products())
+    orphans.write.mode("overwrite").parquet(f"{root}/orphan_report")
+    return fact.select(*PAYMENT_COLUMNS)
+
+
+def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all deliveries into the current fact table (created if absent)."""
+    path = output_dir(spark, "payments_current")
+    return upsert_payments(spark, Tables(spark, data_dir).payments(), path)
+
+
+def upsert_payments(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
+    """Merge ``deliveries`` into the fact table at ``table_path`` by id."""
+    try:
+        existing = spark.read.parquet(table_path)
+    except AnalysisException:
+        existing = None
+    return replace_table(star.merge_latest(existing, deliveries), table_path)
+
+
+def payment_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return star.payment_key_audit(t.payments(), t.cardholders(), t.cards(), t.merchants(), t.products())
+
+
+def payment_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    current = t.current_payments("card_id", "business_id", "user_id", "product_ids")
+    return star.payment_orphan_audit(current, t.cards(), t.merchants(), t.cardholders(), t.products())
+
+
+def card_expiry_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards without the card number and with the parsed expiry, written as a table."""
+    cards = pay.card_expiry_dates(Tables(spark, data_dir).cards())
+    return _write_and_read(cards, output_dir(spark, "cards_with_expiry"))
+
+
+def card_iban_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    cards = star.card_iban_correction(Tables(spark, data_dir).cards())
+    return _write_and_read(cards, output_dir(spark, "cards_corrected"))
+
+
+def payment_delete_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = star.payment_delete_ids(Tables(spark, data_dir).payments())
+    return _write_and_read(kept, output_dir(spark, "payments_after_delete"))
+
+
+def payment_product_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment-product bridge, written as a table."""
+    bridge = sales.product_bridge(Tables(spark, data_dir).current_payments("product_ids"))
+    return _write_and_read(bridge, output_dir(spark, "payment_product_bridge"))

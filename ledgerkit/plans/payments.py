@@ -469,11 +469,9 @@ def card_expiry_dates(cards: DataFrame) -> DataFrame:
 
 CARD_EXPIRY_UPDATE_SQL = """SELECT * EXCLUDE (pan),
   CASE WHEN regexp_full_match(trim(expiring_date, ' '), '[0-9]{2}/[0-9]{2}/[0-9]{2}')
-       THEN TRY_CAST(make_date(
-              CASE WHEN CAST(substr(trim(expiring_date, ' '), 7, 2) AS INTEGER) < 70
-                   THEN 2000 ELSE 1900 END + CAST(substr(trim(expiring_date, ' '), 7, 2) AS INTEGER),
-              CAST(substr(trim(expiring_date, ' '), 1, 2) AS INTEGER),
-              CAST(substr(trim(expiring_date, ' '), 4, 2) AS INTEGER)) AS DATE) END AS new_date
+       THEN CAST(try_strptime(substr(trim(expiring_date, ' '), 1, 6)
+                 || CASE WHEN CAST(substr(trim(expiring_date, ' '), 7, 2) AS INTEGER) < 70 THEN '20' ELSE '19' END
+                 || substr(trim(expiring_date, ' '), 7, 2), '%m/%d/%Y') AS DATE) END AS new_date
 FROM cards"""
 
 

@@ -49,3 +49,7 @@ def test_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), CASES[name], odd_dir)
+
+
+def test_bridge_matches_sql(spark, odd_dir):
+    assert_same_rows(jobs.payment_product_bridge(spark, odd_dir), sales.PAYMENT_PRODUCT_BRIDGE_SQL, odd_dir)
