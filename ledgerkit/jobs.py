@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.mutate import replace_table
 from ledgerkit.plans import payments as pay
 from ledgerkit.plans import sales, star
+from ledgerkit.plans import workforce as wf
 from ledgerkit.session import output_dir
 from ledgerkit.sources.tables import PAYMENT_COLUMNS, Tables
 
@@ -266,3 +267,116 @@ def payment_product_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment-product bridge, written as a table."""
     bridge = sales.product_bridge(Tables(spark, data_dir).current_payments("product_ids"))
     return _write_and_read(bridge, output_dir(spark, "payment_product_bridge"))
+
+
+# --------------------------------------------------------------------------
+# Employee survey
+
+
+def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).staff_survey()
+
+
+def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.survey_dedup(_survey(spark, data_dir))
+
+
+def survey_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.survey_profile(_survey(spark, data_dir))
+
+
+def survey_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.survey_null_profile(_survey(spark, data_dir))
+
+
+def survey_row_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.survey_row_completeness(_survey(spark, data_dir))
+
+
+def survey_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.survey_distributions(_survey(spark, data_dir))
+
+
+def survey_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.survey_duplicate_ids(_survey(spark, data_dir))
+
+
+def survey_consistency_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.survey_consistency_flags(_survey(spark, data_dir))
+
+
+def city_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.city_match_audit(_employees(spark, data_dir), Tables(spark, data_dir).city_context())
+
+
+def children_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.children_crosstab(_survey(spark, data_dir))
+
+
+def job_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.job_title_counts(_survey(spark, data_dir))
+
+
+def survey_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _employees(spark, data_dir)
+
+
+def parse_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.parse_salaries(_survey(spark, data_dir))
+
+
+def repair_survey_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.repair_survey_text(_survey(spark, data_dir))
+
+
+def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned employee table, written and read back."""
+    t = Tables(spark, data_dir)
+    clean = wf.clean_employees(t.staff_survey(), t.city_context())
+    return _write_and_read(clean, output_dir(spark, "clean_employees"))
+
+
+def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.salary_summary(_employees(spark, data_dir))
+
+
+def salary_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.salary_matrix(_employees(spark, data_dir))
+
+
+def salary_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.salary_policy_rates(Tables(spark, data_dir).landing_lines())
+
+
+def salary_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    rates = wf.salary_policy_rates(t.landing_lines())
+    return wf.salary_increment(_employees(spark, data_dir), t.city_context(), rates)
+
+
+def long_form_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.long_form_stats(_employees(spark, data_dir))
+
+
+def derived_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.derived_indices(_employees(spark, data_dir), Tables(spark, data_dir).city_context())
+
+
+def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary per professional group; detail and summary CSV folders are written."""
+    employees = _employees(spark, data_dir)
+    summary = wf.group_summary(employees)
+    paths = wf.write_group_report(employees, summary, output_dir(spark, "group_report"))
+    return spark.read.schema(summary.schema).option("header", True).csv(paths["summary"])
+
+
+def impute_city_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.impute_city_temperature(_employees(spark, data_dir))
+
+
+def impute_salary_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.impute_salary_median(_employees(spark, data_dir))
+
+
+def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wf.approx_salary_quantiles(_employees(spark, data_dir))
