@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.mutate import replace_table
 from ledgerkit.plans import payments as pay
 from ledgerkit.plans import sales, star
+from ledgerkit.plans import landing, league, routes, scoring
 from ledgerkit.plans import workforce as wf
 from ledgerkit.session import output_dir
 from ledgerkit.sources.tables import PAYMENT_COLUMNS, Tables
@@ -380,3 +381,48 @@ def impute_salary_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wf.approx_salary_quantiles(_employees(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Scoring, ranking, routes and the landing zone
+
+
+def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.rank_candidates(Tables(spark, data_dir).applicants())
+
+
+def cart_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.cart_risk(Tables(spark, data_dir).cart_clients())
+
+
+def triage_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.triage_patients(Tables(spark, data_dir).landing_lines())
+
+
+def price_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.price_policies(Tables(spark, data_dir).policy_requests())
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return league.league_table(Tables(spark, data_dir).landing_lines())
+
+
+def greedy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.greedy_routes(Tables(spark, data_dir).city_distances())
+
+
+def access_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.access_code_audit(Tables(spark, data_dir).landing_lines())
+
+
+def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.api_fetch_audit(Tables(spark, data_dir).landing_lines())
+
+
+def api_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the recorded fetches, exported as CSV (with a failed-fetch
+    report beside them) and returned from the export."""
+    lines = Tables(spark, data_dir).landing_lines()
+    records = landing.api_records(lines)
+    paths = landing.export_records(records, landing.failed_fetches(lines), output_dir(spark, "api_export"))
+    return spark.read.schema(records.schema).option("header", True).csv(paths["records"])

@@ -64,3 +64,32 @@ def lookup(df: DataFrame, rules: DataFrame, left_on: str | Column, right_on: str
             F.raise_error(F.concat(F.lit("unknown code: "), key.cast("string")))
         ).otherwise(F.col("_rule_hit")))
     return out.drop("_rule_key", "_rule_hit")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in a total order, without a single-task window.
+
+    Rows are range-partitioned on ``order`` (partition i holds only keys
+    before those of partition i+1) and sorted within each partition;
+    ``monotonically_increasing_id`` then encodes (partition, position in
+    partition) in the same pass. That numbering is materialised with a
+    reliable checkpoint, so the per-partition counts and the rows come from
+    the same partitions even if tasks are retried. The offsets table has one
+    row per partition and is broadcast. ``order`` should end with a unique
+    key so that positions are reproducible.
+    """
+    from ledgerkit.session import cut_lineage
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mid = F.monotonically_increasing_id()
+    numbered = cut_lineage(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+          .withColumn("_pid", F.shiftright(mid, 33))
+          .withColumn("_lr", mid.bitwiseAND(F.lit((1 << 33) - 1)) + 1))
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (numbered.join(F.broadcast(offsets), "_pid")
+                    .withColumn(name, F.col("_lr") + F.col("_off"))
+                    .drop("_pid", "_lr", "_off"))
