@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.mutate import replace_table
 from ledgerkit.plans import payments as pay
 from ledgerkit.plans import sales, star
-from ledgerkit.plans import landing, league, routes, scoring
+from ledgerkit.plans import classifier, landing, league, routes, scoring
 from ledgerkit.plans import workforce as wf
 from ledgerkit.session import output_dir
 from ledgerkit.sources.tables import PAYMENT_COLUMNS, Tables
@@ -426,3 +426,18 @@ def api_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     records = landing.api_records(lines)
     paths = landing.export_records(records, landing.failed_fetches(lines), output_dir(spark, "api_export"))
     return spark.read.schema(records.schema).option("header", True).csv(paths["records"])
+
+
+# --------------------------------------------------------------------------
+# Decline model
+
+
+def decline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decline probabilities of payments from 2023 on, from a model trained on
+    earlier payments; the model and the ROC AUC report are written."""
+    t = Tables(spark, data_dir)
+    root = output_dir(spark, "decline_model")
+    scores, auc = classifier.decline_classifier(
+        t.current_payments(*classifier.PAYMENT_COLUMNS), t.merchants(), t.cards(), f"{root}/model")
+    spark.createDataFrame([(float(auc),)], "area_under_roc double").write.mode("overwrite").json(f"{root}/report")
+    return _write_and_read(scores, f"{root}/scores")
