@@ -60,21 +60,36 @@ def failed_fetches(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "resource_id", "offset", "status", "fetched_at")
 
 
-def api_records(lines: DataFrame) -> DataFrame:
-    """One row per resource and record id from successful fetches; a record
-    fetched more than once comes from the latest fetch."""
-    ok = fetches(lines).filter((F.col("status") == 200) & F.coalesce(F.col("success"), F.lit(False)))
-    recs = ok.select("resource_id", "fetched_at", "file_name", "line_no",
-                     F.explode("records").alias("_r")) \
+def _latest_records(ok: DataFrame, tie_breakers: list[str]) -> DataFrame:
+    """Explode successful fetches into records; keep each (resource, _id) from
+    its latest fetch."""
+    recs = ok.select("resource_id", "fetched_at", *tie_breakers, F.explode("records").alias("_r")) \
              .withColumn("_rec", F.from_json("_r", RECORD_SCHEMA))
     latest = Window.partitionBy("resource_id", "record_id").orderBy(
-        F.desc_nulls_last("fetched_at"), F.desc("file_name"), F.desc("line_no"))
-    return (recs.select("resource_id", F.col("_rec._id").alias("record_id"), "fetched_at", "file_name",
-                        "line_no", *[F.col(f"_rec.{c}").alias(c) for c in RECORD_FIELDS])
+        F.desc_nulls_last("fetched_at"), *[F.desc(c) for c in tie_breakers])
+    return (recs.select("resource_id", F.col("_rec._id").alias("record_id"), "fetched_at", *tie_breakers,
+                        *[F.col(f"_rec.{c}").alias(c) for c in RECORD_FIELDS])
             .withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1)
             .select("resource_id", "record_id", *RECORD_FIELDS))
 
 
+def api_records(lines: DataFrame) -> DataFrame:
+    """One row per resource and record id from successful fetches; a record
+    fetched more than once comes from the latest fetch."""
+    ok = fetches(lines).filter((F.col("status") == 200) & F.coalesce(F.col("success"), F.lit(False)))
+    return _latest_records(ok, ["file_name", "line_no"])
+
+
+def records_from_pages(pages: DataFrame) -> DataFrame:
+    """Records from pages read with the ``rest_pages`` data source."""
+    body = F.from_json("body", BODY_SCHEMA)
+    parsed = pages.select("resource_id", "offset", "status",
+                          F.col("fetched_at").try_cast("timestamp_ntz").alias("fetched_at"),
+                          body["success"].alias("success"), body["result"]["records"].alias("records"))
+    ok = parsed.filter((F.col("status") == 200) & F.coalesce(F.col("success"), F.lit(False)))
+    return _latest_records(ok, ["offset"])
+
+
 def export_records(records: DataFrame, failures: DataFrame, root: str) -> dict[str, str]:
     """Write the records as one headered CSV folder and the failed fetches beside it."""
     paths = {"records": f"{root}/records", "failed_fetches": f"{root}/failed_fetches"}

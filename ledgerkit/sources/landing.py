@@ -18,7 +18,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     (``wholetext``) so line numbers are exact however Spark splits the input;
     this suits landing files, which are small and many.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_name"), "value"))
     return raw.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")) \
               .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
