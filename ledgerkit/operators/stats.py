@@ -101,28 +101,26 @@ def box_stats(df: DataFrame, groups: Sequence[str], value: str | Column,
     whisker_high, n_outliers``.
 
     Whiskers are the most extreme values within ``whisker * IQR`` of the box;
-    outliers are the values beyond them. ``bounded_groups`` declares a small
-    group count (such as hour x flag), which allows broadcasting the fences.
+    outliers are the values beyond them, i.e. beyond the fences, so whiskers
+    and outliers come from one aggregate over the frequency table joined to
+    the per-group fences. ``bounded_groups`` declares a small group count
+    (such as hour x flag), which allows broadcasting the fences.
     """
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    base = df.select(*groups, v.alias("_v")).filter(F.col("_v").isNotNull())
-    freq = value_frequencies(base, groups, "_v")
+    freq = value_frequencies(df.select(*groups, v.alias("_v")), groups, "_v")
     qs = quantiles_from_frequencies(freq, groups, QUARTILES)
-    means = base.groupBy(*groups).agg(F.avg("_v").alias("mean"))
-    fences = qs.select(*groups, "q1", "q3",
-                       (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("_lf"),
-                       (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("_hf"))
+    iqr = F.col("q3") - F.col("q1")
+    fences = qs.select(*groups, "n", "q1", "median", "q3",
+                       (F.col("q1") - whisker * iqr).alias("_lf"), (F.col("q3") + whisker * iqr).alias("_hf"))
     joined = freq.join(F.broadcast(fences) if bounded_groups else fences, list(groups), "inner")
-    whiskers = joined.groupBy(*groups).agg(
-        F.min(F.when(F.col("v") >= F.col("_lf"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("_hf"), F.col("v"))).alias("whisker_high"))
-    outliers = joined.join(whiskers, list(groups)).groupBy(*groups).agg(
-        F.sum(F.when((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high")),
-                     F.col("c")).otherwise(0)).cast("bigint").alias("n_outliers"))
-    return (qs.join(means, list(groups)).join(whiskers, list(groups))
-              .join(outliers, list(groups))
-              .select(*groups, "n", "mean", "q1", "median", "q3",
-                      "whisker_low", "whisker_high", "n_outliers"))
+    inside = (F.col("v") >= F.col("_lf")) & (F.col("v") <= F.col("_hf"))
+    return (joined.groupBy(*groups, "n", "q1", "median", "q3")
+            .agg((F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
+                 F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
+                 F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
+                 F.sum(F.when(~inside, F.col("c")).otherwise(0)).cast("bigint").alias("n_outliers"))
+            .select(*groups, "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high",
+                    "n_outliers"))
 
 
 def equal_width_bins(x: Column, lo: Column, hi: Column, bins: int) -> Column:

@@ -6,9 +6,10 @@ from the payment (amount, hour, weekday, channel, device, international
 flag, distance, fees) and its merchant and card (category, card type). The
 label, the decline reason, the load time and the id are never features.
 
-The pipeline (string indexers, vector assembler, gradient-boosted trees) is
-fitted by Spark ML, so training is distributed over the training rows and
-scoring is a plain projection. The fitted model is saved with ``save``.
+The pipeline (string indexers, vector assembler, gradient-boosted trees and
+a logistic calibration of their margin) is fitted by Spark ML, so training is
+distributed over the training rows and scoring is a plain projection. The
+fitted model is saved with ``save``.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,13 +59,19 @@ def decline_features(current: DataFrame, merchants: DataFrame, cards: DataFrame)
     return numeric.fillna(-1.0, subset=NUMERIC)
 
 
-def decline_pipeline(max_iter: int = 40, max_depth: int = 4, seed: int = 42) -> Pipeline:
+def decline_pipeline(max_iter: int = 10, max_depth: int = 5, seed: int = 42) -> Pipeline:
+    """Indexers, assembler, boosted trees, then Platt scaling: a logistic
+    regression on the trees' margin, so the probabilities are calibrated to
+    the training decline rate whatever the number of trees."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                        maxBins=64, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    gbt = (GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
+                         maxBins=64, seed=seed, predictionCol="gbt_prediction")
+           .setRawPredictionCol("gbt_raw").setProbabilityCol("gbt_probability"))
+    margin = VectorSlicer(inputCol="gbt_raw", outputCol="margin", indices=[1])
+    platt = LogisticRegression(labelCol="label", featuresCol="margin", maxIter=50)
+    return Pipeline(stages=[*indexers, assembler, gbt, margin, platt])
 
 
 def _labelled(features: DataFrame) -> DataFrame:

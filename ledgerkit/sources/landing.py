@@ -44,3 +44,12 @@ def documents(lines: DataFrame) -> DataFrame:
                  F.count_distinct("line_no").alias("n_distinct_lines"))
             .select("file_name", "n_lines", "n_distinct_lines",
                     F.array_join(F.transform("_ls", lambda x: x["line"]), "\n").alias("text")))
+
+
+def read_json_rules(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON document of named sections mapping keys to numbers (pretty-printed
+    over several lines) as ``(section, key, rate)`` rows."""
+    doc = spark.read.text(path, wholetext=True)
+    sections = doc.select(F.explode(F.from_json("value", "map<string, map<string, double>>"))
+                          .alias("section", "entries"))
+    return sections.select("section", F.explode("entries").alias("key", "rate"))

@@ -53,3 +53,72 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
 
 def test_bridge_matches_sql(spark, odd_dir):
     assert_same_rows(jobs.payment_product_bridge(spark, odd_dir), sales.PAYMENT_PRODUCT_BRIDGE_SQL, odd_dir)
+
+
+def _current_pandas(data_dir, cols):
+    """Latest delivery per id; ties on loaded_at go to the smallest projected
+    columns (by column name, NULLs first), as in the library."""
+    import pandas as pd
+    p = pd.read_parquet(f"{data_dir}/payments.parquet")
+    ties = sorted(set(cols) - {"id", "loaded_at"})
+    p = p.sort_values(["id", "loaded_at", *ties], ascending=[True, False] + [True] * len(ties),
+                      na_position="first")
+    return p.groupby("id").head(1)
+
+
+def test_hourly_profile_matches_pandas(spark, odd_dir):
+    import math
+    got = {(r.hour, r.declined): r for r in jobs.hourly_amount_profile(spark, odd_dir).collect()}
+    p = _current_pandas(odd_dir, ["timestamp", "amount", "declined"]).dropna(
+        subset=["amount", "declined", "timestamp"])
+    p = p.assign(hour=p.timestamp.dt.hour)
+    assert len(got) == p.groupby(["hour", "declined"]).ngroups
+    for (h, d), g in p.groupby(["hour", "declined"]):
+        x = g.amount.astype(float)
+        q1, med, q3 = x.quantile(.25), x.quantile(.5), x.quantile(.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        wl, wh = x[x >= lo].min(), x[x <= hi].max()
+        r = got[(h, d)]
+        assert r.n == len(x) and r.n_outliers == int(((x < wl) | (x > wh)).sum())
+        for a, b in [(r.mean, x.mean()), (r.q1, q1), (r.median, med), (r.q3, q3),
+                     (r.whisker_low, wl), (r.whisker_high, wh)]:
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_density_matches_numpy(spark, sf001):
+    import math
+
+    import numpy as np
+    got = {(r.declined, r.point): r for r in jobs.amount_density_profile(spark, sf001).collect()}
+    p = _current_pandas(sf001, ["amount", "declined"]).dropna(subset=["amount", "declined"])
+    for d, g in p.groupby("declined"):
+        x = g.amount.astype(float).to_numpy()
+        h = x.std(ddof=1) * len(x) ** (-0.2)
+        grid = np.linspace(x.min(), x.max(), 100)
+        for i in (0, 17, 50, 99):
+            want = np.mean(np.exp(-(((grid[i] - x) / h) ** 2) / 2) / (h * math.sqrt(2 * math.pi)))
+            r = got[(d, i + 1)]
+            assert math.isclose(r.x, grid[i], rel_tol=1e-9) and math.isclose(r.density, want, rel_tol=1e-9)
+            assert math.isclose(r.median, float(np.quantile(x, .5)), rel_tol=1e-12)
+
+
+def test_product_variability_matches_pandas(spark, sf001):
+    import math
+
+    import pandas as pd
+    top = {r.product_id: r.revenue for r in jobs.top_products(spark, sf001).collect()}
+    got = {r.product_id: r for r in jobs.product_variability(spark, sf001).collect()}
+    assert set(got) == set(top)
+    p = _current_pandas(sf001, ["product_ids", "timestamp"]).dropna(subset=["product_ids", "timestamp"])
+    prices = pd.read_parquet(f"{sf001}/products.parquet")
+    price = {r.id: float(str(r.price).replace("$", "").replace(",", "").strip()) for r in prices.itertuples()
+             if r.price is not None}
+    rows = [(int(x.strip()), ts.to_period("M")) for ids, ts in zip(p.product_ids, p.timestamp)
+            for x in ids.split(",") if x.strip().lstrip("+-").isdigit()]
+    b = pd.DataFrame(rows, columns=["pid", "month"])
+    for pid, r in got.items():
+        monthly = b[b.pid == pid].groupby("month").size() * price[pid]
+        assert r.n_months == len(monthly)
+        for a, w in [(r.min, monthly.min()), (r.q1, monthly.quantile(.25)), (r.median, monthly.median()),
+                     (r.q3, monthly.quantile(.75)), (r.max, monthly.max())]:
+            assert math.isclose(a, w, rel_tol=1e-9)

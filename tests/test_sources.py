@@ -124,3 +124,14 @@ def test_workbook_cells(spark, tmp_path):
     table = workbooks.cells_to_table(cells, ["Unnamed: 0", "Nom", "Salari"])
     got = sorted((r.workbook, r.row_index, r["Nom"], r["Salari"]) for r in table.collect())
     assert got == [("a.xlsx", 0, "Anna", "2.150 €"), ("a.xlsx", 1, "Pau", "1800"), ("b.xlsx", 0, "Joan", None)]
+
+
+def test_json_rules_and_create_table(spark, tmp_path):
+    from ledgerkit.sources import schemas
+    from ledgerkit.sources.landing import read_json_rules
+    # A made-up policy document for the test.
+    _write(tmp_path / "policy.json", '{\n  "a": {"x": 0.5,\n   "y": 1},\n  "b": {"z": 0.0}\n}\n')
+    got = sorted(tuple(r) for r in read_json_rules(spark, str(tmp_path / "policy.json")).collect())
+    assert got == [("a", "x", 0.5), ("a", "y", 1.0), ("b", "z", 0.0)]
+    t = schemas.create_table(spark, str(tmp_path / "payments"), schemas.PAYMENTS)
+    assert t.count() == 0 and t.schema.simpleString() == spark.createDataFrame([], schemas.PAYMENTS).schema.simpleString()
