@@ -116,7 +116,7 @@ def expired_card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pay.payment_sample(Tables(spark, data_dir).current_payments())
+    return pay.payment_sample(Tables(spark, data_dir).payments())
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

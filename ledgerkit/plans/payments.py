@@ -238,7 +238,9 @@ WHERE EXISTS (SELECT 1 FROM current_payments p WHERE p.business_id = m.company_i
 
 def inactive_sellers(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Merchants that never appear in any payment delivery."""
-    sellers = payments.select(F.col("business_id").alias("company_id"))
+    # Distinct ids first: map-side combined, so a merchant with a huge share
+    # of payments ships one row per task into the anti-join.
+    sellers = payments.select(F.col("business_id").alias("company_id")).distinct()
     return merchants.join(sellers, "company_id", "left_anti").select("company_id", "company_name")
 
 
@@ -491,15 +493,20 @@ def expired_card_usage(current: DataFrame, cards: DataFrame) -> DataFrame:
 # Samples and distributions
 
 
-def payment_sample(current: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+def payment_sample(payments: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, N)`` current payments, reproducible for a seed.
 
-    Rows are ranked by a seeded 64-bit hash of the id, which does not depend
-    on partitioning; ``limit`` after the order keeps only ``n`` rows per
-    partition before merging.
+    Ids are ranked by a seeded 64-bit hash, which does not depend on
+    partitioning. Only the id column is read to choose them (distinct ids,
+    then a top-n that keeps ``n`` ids per partition before merging); the
+    full rows are then deduplicated for the chosen ids alone.
     """
+    from ledgerkit.sources.tables import current_payments_matching
+
     key = F.xxhash64(F.lit(seed), F.col("id"))
-    return current.orderBy(key, "id").limit(n)
+    chosen = payments.select("id").distinct().orderBy(key, "id").limit(n)
+    cols = [c for c in payments.columns if c != "id"]
+    return current_payments_matching(payments, lambda df: df.join(chosen, "id", "left_semi"), cols)
 
 
 def amount_histogram(current: DataFrame, bins: int = 20) -> DataFrame:

@@ -136,11 +136,12 @@ def survey_distributions(survey: DataFrame) -> DataFrame:
 def survey_duplicate_ids(survey: DataFrame) -> DataFrame:
     """Rows whose national id occurs more than once, with how the copies differ."""
     rows = survey.filter(F.col("dni").isNotNull())
-    per_id = (rows.groupBy("dni")
-              .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.count_distinct(F.struct(*SURVEY_DATA_COLUMNS)).alias("n_versions"),
-                   F.count_distinct(F.struct("nom", "cognoms")).alias("n_people"))
-              .filter(F.col("n_rows") > 1))
+    counts = rows.groupBy("dni").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+    # Whole rows are compared only for the repeated ids.
+    repeated = rows.join(counts.select("dni"), "dni", "left_semi")
+    per_id = counts.join(repeated.groupBy("dni").agg(
+        F.count_distinct(F.struct(*SURVEY_DATA_COLUMNS)).alias("n_versions"),
+        F.count_distinct(F.struct("nom", "cognoms")).alias("n_people")), "dni")
     surplus = per_id.agg(F.sum(F.col("n_rows") - 1).cast("bigint")).scalar()
     return (rows.select(*KEYS, "dni").join(per_id, "dni")
             .select(*KEYS, "dni", "n_rows", "n_versions", "n_people",

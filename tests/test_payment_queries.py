@@ -122,3 +122,19 @@ def test_product_variability_matches_pandas(spark, sf001):
         for a, w in [(r.min, monthly.min()), (r.q1, monthly.quantile(.25)), (r.median, monthly.median()),
                      (r.q3, monthly.quantile(.75)), (r.max, monthly.max())]:
             assert math.isclose(a, w, rel_tol=1e-9)
+
+
+def test_payment_sample_is_exact_and_stable(spark, odd_dir):
+    from ledgerkit.plans import payments as pay
+    from ledgerkit.sources.tables import current_payments
+    raw = spark.read.parquet(f"{odd_dir}/payments.parquet")
+    a = pay.payment_sample(raw, 200, seed=3)
+    b = pay.payment_sample(raw.repartition(17), 200, seed=3)
+    ids_a = sorted(r.id for r in a.select("id").collect())
+    assert len(ids_a) == len(set(ids_a)) == 200
+    assert ids_a == sorted(r.id for r in b.select("id").collect())
+    assert a.columns == raw.columns
+    current = current_payments(raw).join(a.select("id"), "id", "left_semi")
+    assert a.exceptAll(current.select(*raw.columns)).count() == 0
+    assert pay.payment_sample(raw, 10 ** 9).count() == raw.select("id").distinct().count()
+    assert sorted(r.id for r in pay.payment_sample(raw, 200, seed=4).collect()) != ids_a
