@@ -441,3 +441,21 @@ def decline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         t.current_payments(*classifier.PAYMENT_COLUMNS), t.merchants(), t.cards(), f"{root}/model")
     spark.createDataFrame([(float(auc),)], "area_under_roc double").write.mode("overwrite").json(f"{root}/report")
     return _write_and_read(scores, f"{root}/scores")
+
+
+def payments_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries landed from the cut-off on, applied to the table loaded before
+    it with key and reference checks; the inserted rows are appended to a copy
+    of the fact table and every delivery's status is returned."""
+    t = Tables(spark, data_dir)
+    cutoff = F.lit(star.APPEND_CUTOFF).cast("timestamp_ntz")
+    deliveries = t.payments()
+    fact = star.first_deliveries(deliveries.filter(F.col("loaded_at") < cutoff))
+    batch = deliveries.filter(F.col("loaded_at") >= cutoff)
+    status = star.guarded_append(fact, batch, t.cards(), t.merchants(), t.cardholders())
+    root = output_dir(spark, "guarded_append")
+    written = _write_and_read(status, f"{root}/status")
+    inserted = batch.join(written.filter(F.col("status") == "inserted").select("id", "loaded_at"),
+                          ["id", "loaded_at"], "left_semi")
+    fact.unionByName(inserted).write.mode("overwrite").parquet(f"{root}/payments")
+    return written

@@ -180,3 +180,43 @@ SELECT id, 'user_id', CAST(user_id AS VARCHAR) FROM current_payments
 UNION ALL
 SELECT DISTINCT id, 'product_ids', coalesce(CAST(TRY_CAST(piece AS BIGINT) AS VARCHAR), piece) FROM pieces
   WHERE TRY_CAST(piece AS BIGINT) IS NULL OR TRY_CAST(piece AS BIGINT) NOT IN (SELECT id FROM products)"""
+
+
+def guarded_append(fact: DataFrame, batch: DataFrame, cards: DataFrame, merchants: DataFrame,
+                   cardholders: DataFrame) -> DataFrame:
+    """Apply a batch of deliveries to a loaded fact table as a key- and
+    reference-enforcing insert would.
+
+    Each delivery of the batch gets a ``status``: 'duplicate_key' when its id
+    is already in the fact table or an earlier delivery of the batch has it;
+    otherwise 'orphan_card', 'orphan_merchant' or 'orphan_user' (checked in
+    that order) when a non-NULL reference has no parent; else 'inserted'.
+    Returns ``id, loaded_at, status`` per delivery.
+    """
+    ranked = _delivery_rank(batch, latest=False)
+    loaded = fact.select("id").distinct().withColumn("_loaded", F.lit(True))
+    refs = [("card_id", cards.select(F.col("id").alias("card_id")), "orphan_card"),
+            ("business_id", merchants.select(F.col("company_id").alias("business_id")), "orphan_merchant"),
+            ("user_id", cardholders.select(F.col("id").alias("user_id")), "orphan_user")]
+    out = ranked.join(loaded, "id", "left")
+    status = F.when(F.col("_loaded") | (F.col("_rn") > 1), F.lit("duplicate_key"))
+    for col, parent, label in refs:
+        known = parent.distinct().withColumn(f"_has_{col}", F.lit(True))
+        out = out.join(known, col, "left")
+        status = status.when(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(), F.lit(label))
+    return out.select("id", "loaded_at", status.otherwise(F.lit("inserted")).alias("status"))
+
+
+APPEND_CUTOFF = "2024-01-01 00:00:00"
+
+PAYMENTS_GUARDED_APPEND_SQL = f"""WITH batch AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at) AS rn FROM payments
+  WHERE loaded_at >= TIMESTAMP '{APPEND_CUTOFF}'),
+loaded AS (SELECT DISTINCT id FROM payments WHERE loaded_at < TIMESTAMP '{APPEND_CUTOFF}')
+SELECT id, loaded_at,
+  CASE WHEN id IN (SELECT id FROM loaded) OR rn > 1 THEN 'duplicate_key'
+       WHEN card_id IS NOT NULL AND card_id NOT IN (SELECT id FROM cards) THEN 'orphan_card'
+       WHEN business_id IS NOT NULL AND business_id NOT IN (SELECT company_id FROM merchants) THEN 'orphan_merchant'
+       WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM cardholders) THEN 'orphan_user'
+       ELSE 'inserted' END AS status
+FROM batch"""

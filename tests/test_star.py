@@ -22,6 +22,7 @@ from tests.oracle import assert_same_rows
     ("card_expiry_update", pay.CARD_EXPIRY_UPDATE_SQL),
     ("ingest_payment_star", star.INGEST_PAYMENT_STAR_SQL),
     ("payments_upsert", star.PAYMENTS_UPSERT_SQL),
+    ("payments_guarded_append", star.PAYMENTS_GUARDED_APPEND_SQL),
 ])
 def test_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sql, sf001)
