@@ -123,3 +123,15 @@ x AS (SELECT resource_id, CAST(json_extract(r, '$._id') AS BIGINT) AS record_id,
                                 ORDER BY fetched_at DESC NULLS LAST, file_name DESC, line_no DESC) AS rn
       FROM f)
 SELECT * EXCLUDE (rn) FROM x WHERE rn = 1"""
+
+
+ACCESS_CODE_AUDIT_SQL = r"""WITH c AS (
+  SELECT file_name, line_no, line AS code,
+         CASE WHEN length(line) < 10 THEN ['length'] ELSE list_filter([
+           CASE WHEN NOT regexp_matches(line, '\p{Lu}') THEN 'upper' END,
+           CASE WHEN NOT regexp_matches(line, '\p{Ll}') THEN 'lower' END,
+           CASE WHEN NOT regexp_matches(line, '\p{Nd}') THEN 'digit' END,
+           CASE WHEN NOT regexp_matches(line, '[^\p{Lu}\p{Ll}\p{Nd}]') THEN 'symbol' END],
+           lambda x: x IS NOT NULL) END AS failures
+  FROM landing_lines WHERE starts_with(file_name, 'codis/'))
+SELECT *, len(failures) = 0 AS valid FROM c"""

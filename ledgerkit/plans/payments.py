@@ -551,3 +551,10 @@ p AS (SELECT user_id, timestamp,
 SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month, count(DISTINCT user_id) AS active_users,
        count(*) FILTER (WHERE rn = 1) AS new_users, count(*) AS n_payments
 FROM p GROUP BY month"""
+
+
+EXPIRED_CARD_USAGE_SQL = f"""WITH {current_payments_cte("card_id", "timestamp", "declined")},
+c AS (SELECT id, new_date FROM ({CARD_EXPIRY_UPDATE_SQL}) WHERE new_date IS NOT NULL)
+SELECT p.id, p.card_id, CAST(p.timestamp AS DATE) AS day, c.new_date, p.declined,
+       CAST(datediff('day', c.new_date, CAST(p.timestamp AS DATE)) AS INTEGER) AS days_after
+FROM current_payments p JOIN c ON p.card_id = c.id WHERE CAST(p.timestamp AS DATE) > c.new_date"""

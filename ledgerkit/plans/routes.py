@@ -77,3 +77,16 @@ def greedy_routes(distances: DataFrame, excluded: Sequence[str] = EXCLUDED_CITIE
         yield from _walks(nm, mx, batches)
 
     return origins.mapInPandas(run, ROUTE_SCHEMA)
+
+
+GREEDY_ROUTES_SQL = f"""WITH RECURSIVE
+e AS (SELECT src, dst, dist FROM city_distances
+      WHERE src NOT IN {tuple(EXCLUDED_CITIES)} AND dst NOT IN {tuple(EXCLUDED_CITIES)}),
+cities AS (SELECT src AS c FROM e UNION SELECT dst FROM e),
+walk(origin, cur, path, total, k) AS (
+  SELECT c, c, [c], CAST(0 AS DOUBLE), 0 FROM cities
+  UNION ALL
+  SELECT w.origin, nx.dst, list_append(w.path, nx.dst), w.total + nx.dist, w.k + 1
+  FROM walk w, LATERAL (SELECT dst, dist FROM e WHERE e.src = w.cur AND NOT list_contains(w.path, e.dst)
+                        ORDER BY dist, dst LIMIT 1) nx)
+SELECT origin, cur AS destination, path, CAST(k AS INTEGER) AS n_hops, CAST(total AS DOUBLE) AS distance FROM walk"""

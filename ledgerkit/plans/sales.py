@@ -313,3 +313,43 @@ def approx_merchant_distinct_cards(current: DataFrame, rsd: float = 0.01) -> Dat
             .groupBy("business_id")
             .agg(F.count(F.lit(1)).alias("n_payments"),
                  F.approx_count_distinct("card_id", rsd).cast("double").alias("approx_cards")))
+
+
+HOURLY_AMOUNT_PROFILE_SQL = f"""WITH {current_payments_cte("timestamp", "amount", "declined")},
+r AS (SELECT CAST(hour(timestamp) AS INTEGER) AS hour, declined, CAST(amount AS DOUBLE) AS v FROM current_payments
+      WHERE amount IS NOT NULL AND declined IS NOT NULL AND timestamp IS NOT NULL),
+q AS (SELECT hour, declined, count(*) AS n, avg(v) AS mean, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM r GROUP BY ALL),
+w AS (SELECT q.hour, q.declined, min(r.v) FILTER (WHERE r.v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(r.v) FILTER (WHERE r.v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q JOIN r USING (hour, declined) GROUP BY ALL),
+o AS (SELECT r.hour, r.declined, count(*) FILTER (WHERE r.v < w.whisker_low OR r.v > w.whisker_high) AS n_outliers
+      FROM r JOIN w USING (hour, declined) GROUP BY ALL)
+SELECT hour, declined, n, mean, q1, median, q3, whisker_low, whisker_high, n_outliers
+FROM q JOIN w USING (hour, declined) JOIN o USING (hour, declined)"""
+
+PRODUCT_VARIABILITY_SQL = f"""WITH {current_payments_cte("product_ids", "timestamp")},
+b AS (SELECT timestamp, TRY_CAST(trim(unnest(string_split(product_ids, ',')), ' ') AS BIGINT) AS product_id
+      FROM current_payments WHERE product_ids IS NOT NULL),
+price AS (SELECT id AS product_id, TRY_CAST(trim(replace(replace(price, '$', ''), ',', ''), ' ') AS DECIMAL(18,2)) AS p
+          FROM products),
+top AS (SELECT product_id FROM (SELECT b.product_id, sum(price.p) AS rev FROM b JOIN price USING (product_id) GROUP BY 1)
+        ORDER BY rev DESC NULLS LAST, product_id LIMIT 15),
+m AS (SELECT b.product_id, date_trunc('month', b.timestamp) AS mo, CAST(count(*) * max(price.p) AS DOUBLE) AS rev
+      FROM b JOIN price USING (product_id)
+      WHERE b.product_id IN (SELECT product_id FROM top) AND b.timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT product_id, count(*) AS n_months, min(rev) AS min, quantile_cont(rev, 0.25) AS q1,
+       quantile_cont(rev, 0.5) AS median, quantile_cont(rev, 0.75) AS q3, max(rev) AS max
+FROM m GROUP BY product_id"""
+
+AMOUNT_DENSITY_PROFILE_SQL = f"""WITH {current_payments_cte("amount", "declined")},
+r AS (SELECT declined, CAST(amount AS DOUBLE) AS v FROM current_payments WHERE amount IS NOT NULL AND declined IS NOT NULL),
+s AS (SELECT declined, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi,
+             quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM r GROUP BY declined HAVING count(*) >= 2),
+g AS (SELECT declined, n, h, q1, median, q3, p AS point,
+             CASE WHEN p = 100 THEN hi ELSE lo + (p - 1) * ((hi - lo) / 99) END AS x
+      FROM s, range(1, 101) t(p) WHERE h > 0)
+SELECT g.declined, CAST(point AS INTEGER) AS point, x,
+       sum(exp(-((x - v) / h) * ((x - v) / h) / 2)) / (sqrt(2 * pi()) * h * n) AS density, q1, median, q3
+FROM g JOIN r USING (declined) GROUP BY g.declined, point, x, h, n, q1, median, q3"""

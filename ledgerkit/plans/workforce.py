@@ -627,3 +627,22 @@ r AS (SELECT b.*,
 SELECT workbook, row_index, age, age_band, cost_band, incr_group, incr_children, incr_age, incr_cost,
        incr_group + incr_children + incr_age + incr_cost AS total
 FROM r"""
+
+_NUMERIC_SURVEY = ["dia_naixement", "mes_naixement", "any_naixement", "nombre_fills", "km_anuals",
+                   "consum_l_100km", "temperatura_ciutat"]
+_TEXT_SURVEY = [c for c in SURVEY_DATA_COLUMNS if c not in _NUMERIC_SURVEY]
+
+SURVEY_DISTRIBUTIONS_SQL = f"""WITH
+n AS (SELECT * FROM (SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC_SURVEY)} FROM staff_survey)
+      UNPIVOT (value FOR column_name IN ({", ".join(_NUMERIC_SURVEY)}))),
+r AS (SELECT column_name, min(value) AS lo, max(value) AS hi FROM n GROUP BY 1),
+h AS (SELECT column_name, CASE WHEN hi = lo THEN 1
+                               ELSE least(CAST(floor((value - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) END AS b
+      FROM n JOIN r USING (column_name)),
+t AS (SELECT * FROM (SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _TEXT_SURVEY)} FROM staff_survey)
+      UNPIVOT (value FOR column_name IN ({", ".join(_TEXT_SURVEY)}))),
+tf AS (SELECT column_name, value, count(*) AS n,
+              row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS rk
+       FROM t GROUP BY 1, 2)
+SELECT column_name, CAST(b AS VARCHAR) AS bucket, count(*) AS n FROM h GROUP BY 1, 2
+UNION ALL SELECT column_name, value, n FROM tf WHERE rk <= 10"""

@@ -38,6 +38,10 @@ CASES = {
     "top_products": sales.TOP_PRODUCTS_SQL,
     "product_acquisition": sales.PRODUCT_ACQUISITION_SQL,
     "product_typology": sales.PRODUCT_TYPOLOGY_SQL,
+    "expired_card_usage": pay.EXPIRED_CARD_USAGE_SQL,
+    "hourly_amount_profile": sales.HOURLY_AMOUNT_PROFILE_SQL,
+    "product_variability": sales.PRODUCT_VARIABILITY_SQL,
+    "amount_density_profile": sales.AMOUNT_DENSITY_PROFILE_SQL,
 }
 
 

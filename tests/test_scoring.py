@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from ledgerkit import jobs
-from ledgerkit.plans import landing, league, scoring
+from ledgerkit.plans import landing, league, routes, scoring
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -19,6 +19,8 @@ CASES = {
     "league_table": league.LEAGUE_TABLE_SQL,
     "api_fetch_audit": landing.API_FETCH_AUDIT_SQL,
     "api_records_export": landing.API_RECORDS_EXPORT_SQL,
+    "access_code_audit": landing.ACCESS_CODE_AUDIT_SQL,
+    "greedy_routes": routes.GREEDY_ROUTES_SQL,
 }
 
 

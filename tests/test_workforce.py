@@ -29,6 +29,7 @@ CASES = {
     "impute_city_temperature": wf.IMPUTE_CITY_TEMPERATURE_SQL,
     "impute_salary_median": wf.IMPUTE_SALARY_MEDIAN_SQL,
     "salary_increment": wf.SALARY_INCREMENT_SQL,
+    "survey_distributions": wf.SURVEY_DISTRIBUTIONS_SQL,
 }
 
 
