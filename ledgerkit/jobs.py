@@ -9,11 +9,10 @@ return the written result read back.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.mutate import replace_table
+from ledgerkit.operators.mutate import write_new_table
 from ledgerkit.plans import payments as pay
 from ledgerkit.plans import sales, star
 from ledgerkit.plans import classifier, landing, league, routes, scoring
@@ -201,7 +200,7 @@ def approx_merchant_distinct_cards(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -218,23 +217,25 @@ def ingest_payment_star(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = spark.read.parquet(paths["payments"]).filter(F.col("load_status") == "loaded") \
                 .drop("load_status")
     orphans = star.payment_orphan_audit(fact, t.cards(), t.merchants(), t.cardholders(), t.products())
-    orphans.write.mode("overwrite").parquet(f"{root}/orphan_report")
+    orphans.write.mode("errorifexists").parquet(f"{root}/orphan_report")
     return fact.select(*PAYMENT_COLUMNS)
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries into the current fact table (created if absent)."""
+    """Merge all deliveries into a new version of the current fact table."""
     path = output_dir(spark, "payments_current")
-    return upsert_payments(spark, Tables(spark, data_dir).payments(), path)
+    return upsert_payments(spark, Tables(spark, data_dir).payments(), None, path)
 
 
-def upsert_payments(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
-    """Merge ``deliveries`` into the fact table at ``table_path`` by id."""
-    try:
-        existing = spark.read.parquet(table_path)
-    except AnalysisException:
-        existing = None
-    return replace_table(star.merge_latest(existing, deliveries), table_path)
+def upsert_payments(spark: SparkSession, deliveries: DataFrame, current_path: str | None,
+                    new_path: str) -> DataFrame:
+    """Merge ``deliveries`` by id into the fact table version at
+    ``current_path`` (None for an empty table) and write the result as the
+    version at ``new_path``. Applying the same deliveries again, or the
+    deliveries in ``loaded_at`` order over several versions, gives the same
+    table."""
+    existing = spark.read.parquet(current_path) if current_path else None
+    return write_new_table(star.merge_latest(existing, deliveries), new_path)
 
 
 def payment_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +440,7 @@ def decline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_dir(spark, "decline_model")
     scores, auc = classifier.decline_classifier(
         t.current_payments(*classifier.PAYMENT_COLUMNS), t.merchants(), t.cards(), f"{root}/model")
-    spark.createDataFrame([(float(auc),)], "area_under_roc double").write.mode("overwrite").json(f"{root}/report")
+    spark.createDataFrame([(float(auc),)], "area_under_roc double").write.mode("errorifexists").json(f"{root}/report")
     return _write_and_read(scores, f"{root}/scores")
 
 
@@ -457,5 +458,5 @@ def payments_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
     written = _write_and_read(status, f"{root}/status")
     inserted = batch.join(written.filter(F.col("status") == "inserted").select("id", "loaded_at"),
                           ["id", "loaded_at"], "left_semi")
-    fact.unionByName(inserted).write.mode("overwrite").parquet(f"{root}/payments")
+    fact.unionByName(inserted).write.mode("errorifexists").parquet(f"{root}/payments")
     return written

@@ -1,9 +1,9 @@
 """Table mutations as functions from one snapshot to the next.
 
 Parquet tables have no UPDATE, DELETE or key constraints, so each mutation
-returns a new DataFrame; ``replace_table`` writes it back after cutting the
-lineage, which makes overwriting a table that the new version was read from
-safe.
+returns a new DataFrame, and ``write_new_table`` stores it as a new table
+version at a new path; the previous version stays readable until its owner
+retires it.
 """
 
 from __future__ import annotations
@@ -64,12 +64,14 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return it read back.
+def write_new_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a new table version at ``path`` (which must not exist)
+    and return it read back.
 
-    ``df`` may have been computed from the same table, so it is first
-    materialised in the shared checkpoint folder.
+    ``df`` may have been computed from the previous version, so it is first
+    materialised in the shared checkpoint folder; the new version then no
+    longer depends on the old files.
     """
     fixed = cut_lineage(df)
-    fixed.write.mode("overwrite").format(fmt).save(path)
+    fixed.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)

@@ -102,6 +102,6 @@ def decline_classifier(current: DataFrame, merchants: DataFrame, cards: DataFram
     the rows from ``cutoff`` on. Returns the scores and their ROC AUC."""
     features = decline_features(current, merchants, cards).persist()
     model = train_decline_model(features, cutoff)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = score_declines(model, features, cutoff)
     return scored.select("id", "p_declined"), area_under_roc(scored)

@@ -93,8 +93,8 @@ def records_from_pages(pages: DataFrame) -> DataFrame:
 def export_records(records: DataFrame, failures: DataFrame, root: str) -> dict[str, str]:
     """Write the records as one headered CSV folder and the failed fetches beside it."""
     paths = {"records": f"{root}/records", "failed_fetches": f"{root}/failed_fetches"}
-    records.write.mode("overwrite").option("header", True).csv(paths["records"])
-    failures.write.mode("overwrite").option("header", True).csv(paths["failed_fetches"])
+    records.write.mode("errorifexists").option("header", True).csv(paths["records"])
+    failures.write.mode("errorifexists").option("header", True).csv(paths["failed_fetches"])
     return paths
 
 

@@ -95,10 +95,10 @@ def write_star(load: StarLoad, root: str) -> dict[str, str]:
     ``load_status`` (so the fact table is ``load_status=loaded``), and the
     dimension tables. Returns the table paths."""
     paths = {name: f"{root}/{name}" for name in ("payments", "cardholders", "cards", "merchants")}
-    load.deliveries.write.mode("overwrite").partitionBy("load_status").parquet(paths["payments"])
-    load.cardholders.write.mode("overwrite").parquet(paths["cardholders"])
-    load.cards.write.mode("overwrite").parquet(paths["cards"])
-    load.merchants.write.mode("overwrite").parquet(paths["merchants"])
+    load.deliveries.write.mode("errorifexists").partitionBy("load_status").parquet(paths["payments"])
+    load.cardholders.write.mode("errorifexists").parquet(paths["cardholders"])
+    load.cards.write.mode("errorifexists").parquet(paths["cards"])
+    load.merchants.write.mode("errorifexists").parquet(paths["merchants"])
     return paths
 
 

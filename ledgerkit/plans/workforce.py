@@ -418,8 +418,8 @@ def write_group_report(employees: DataFrame, summary: DataFrame, root: str,
     """
     paths = {"detail": f"{root}/detail", "summary": f"{root}/summary"}
     (employees.withColumn("group_folder", F.col(key))
-     .write.mode("overwrite").partitionBy("group_folder").option("header", True).csv(paths["detail"]))
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(paths["summary"])
+     .write.mode("errorifexists").partitionBy("group_folder").option("header", True).csv(paths["detail"]))
+    summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(paths["summary"])
     return paths
 
 

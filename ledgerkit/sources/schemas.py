@@ -31,10 +31,10 @@ STAR_TABLES = {"payments": PAYMENTS, "cardholders": CARDHOLDERS, "cards": CARDS,
 
 
 def create_table(spark: SparkSession, path: str, schema: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create an empty Parquet table with ``schema`` at ``path`` (replacing any
-    table there) and return it."""
+    """Create an empty Parquet table with ``schema`` at ``path`` (which must
+    not exist yet) and return it."""
     empty = spark.createDataFrame([], schema)
-    writer = empty.write.mode("overwrite")
+    writer = empty.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -12,8 +12,8 @@ deliveries arriving in ``loaded_at`` order. Each micro-batch, in
    users whose running count crosses a threshold in this batch.
 
 Every output table is partitioned by ``batch_id`` and written with dynamic
-partition overwrite, so re-running a batch after a failure replaces its own
-output instead of adding to it; the checkpoint then resumes after the last
+partition overwrite, so re-running a batch after a failure replaces only
+that batch's own partitions instead of adding to them; the checkpoint then resumes after the last
 committed batch. Nothing is dropped for lateness: late payments simply add
 to the deltas of the batch that brought them, and readers sum the deltas.
 

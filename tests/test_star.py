@@ -61,11 +61,12 @@ def test_upsert_in_batches_equals_one_merge(spark, tmp_path):
             _delivery("a", t[5], 12)]
     deliveries = _frame(spark, rows)
     once = star.merge_latest(None, deliveries)
-    path = str(tmp_path / "current")
-    for lo, hi in [(0, 3), (3, 5), (5, 7)]:
-        batch = _frame(spark, rows[lo:hi])
-        jobs.upsert_payments(spark, batch, path)
-    again = jobs.upsert_payments(spark, deliveries, path)
+    previous = None
+    for i, (lo, hi) in enumerate([(0, 3), (3, 5), (5, 7)]):
+        path = str(tmp_path / f"current-v{i}")
+        jobs.upsert_payments(spark, _frame(spark, rows[lo:hi]), previous, path)
+        previous = path
+    again = jobs.upsert_payments(spark, deliveries, previous, str(tmp_path / "current-again"))
     got = sorted(tuple(r) for r in again.select("id", "amount", "declined").collect())
     exp = sorted(tuple(r) for r in once.select("id", "amount", "declined").collect())
     assert got == exp
