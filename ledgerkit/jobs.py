@@ -460,3 +460,11 @@ def payments_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["id", "loaded_at"], "left_semi")
     fact.unionByName(inserted).write.mode("errorifexists").parquet(f"{root}/payments")
     return written
+
+
+def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.user_recency(Tables(spark, data_dir).current_payments("user_id", "timestamp", "amount"))
+
+
+def hour_band_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.hour_band_activity(Tables(spark, data_dir).current_payments("timestamp", "amount"))

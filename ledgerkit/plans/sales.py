@@ -353,3 +353,66 @@ g AS (SELECT declined, n, h, q1, median, q3, p AS point,
 SELECT g.declined, CAST(point AS INTEGER) AS point, x,
        sum(exp(-((x - v) / h) * ((x - v) / h) / 2)) / (sqrt(2 * pi()) * h * n) AS density, q1, median, q3
 FROM g JOIN r USING (declined) GROUP BY g.declined, point, x, h, n, q1, median, q3"""
+
+
+# --------------------------------------------------------------------------
+# User recency and hour bands
+
+LAPSE_DAYS = 180
+# Hour bands of the day: label, first hour, first hour of the next band.
+HOUR_BANDS = [("00-05", 0, 6), ("06-11", 6, 12), ("12-17", 12, 18), ("18-23", 18, 24)]
+
+
+def user_recency(current: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
+    """Per user: last payment, days from it to the latest payment in the data,
+    number and total of payments, and whether the user has lapsed (no payment
+    in the last ``lapse_days`` days). Declined payments count as activity."""
+    rows = current.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    as_of = rows.agg(F.max("timestamp")).scalar()
+    per_user = rows.groupBy("user_id").agg(
+        F.max("timestamp").alias("last_payment"), F.count(F.lit(1)).alias("n_payments"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"))
+    days = F.datediff(F.to_date(as_of), F.to_date("last_payment"))
+    return per_user.select("user_id", "last_payment", days.alias("days_since_last"), "n_payments",
+                           "total_amount", (days > lapse_days).alias("lapsed"))
+
+
+USER_RECENCY_SQL = f"""WITH {current_payments_cte("user_id", "timestamp", "amount")},
+r AS (SELECT * FROM current_payments WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+a AS (SELECT CAST(max(timestamp) AS DATE) AS as_of FROM r),
+u AS (SELECT user_id, max(timestamp) AS last_payment, count(*) AS n_payments,
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount FROM r GROUP BY user_id)
+SELECT user_id, last_payment, CAST(datediff('day', CAST(last_payment AS DATE), as_of) AS INTEGER) AS days_since_last,
+       n_payments, total_amount, datediff('day', CAST(last_payment AS DATE), as_of) > {LAPSE_DAYS} AS lapsed
+FROM u, a"""
+
+
+def hour_band_activity(current: DataFrame) -> DataFrame:
+    """Payments and revenue per year and hour band (a year x band table in long
+    form, zero-filled for bands without payments in a year that has some)."""
+    from ledgerkit.operators.common import bin_fixed
+
+    edges = [lo for _, lo, _ in HOUR_BANDS] + [HOUR_BANDS[-1][2]]
+    labels = [label for label, _, _ in HOUR_BANDS]
+    rows = current.filter(F.col("timestamp").isNotNull())
+    counts = rows.groupBy(F.year("timestamp").cast("int").alias("year"),
+                          bin_fixed(F.hour("timestamp"), edges, labels).alias("hour_band")).agg(
+        F.count(F.lit(1)).alias("n_payments"), F.sum("amount").cast(MONEY_SUM).alias("revenue"))
+    # Every band of every year present: one small row per (year, band).
+    grid = (counts.select("year").distinct()
+            .select("year", F.explode(F.array(*[F.lit(x) for x in labels])).alias("hour_band")))
+    return (grid.join(counts, ["year", "hour_band"], "left")
+            .select("year", "hour_band", F.coalesce("n_payments", F.lit(0)).cast("bigint").alias("n_payments"),
+                    "revenue"))
+
+
+HOUR_BAND_ACTIVITY_SQL = f"""WITH {current_payments_cte("timestamp", "amount")},
+c AS (SELECT CAST(year(timestamp) AS INTEGER) AS year,
+             CASE {" ".join(f"WHEN hour(timestamp) >= {lo} AND hour(timestamp) < {hi} THEN '{b}'" for b, lo, hi in HOUR_BANDS)} END
+               AS hour_band,
+             count(*) AS n_payments, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+      FROM current_payments WHERE timestamp IS NOT NULL GROUP BY ALL),
+g AS (SELECT y.year, b.hour_band FROM (SELECT DISTINCT year FROM c) y,
+             (VALUES {", ".join(f"('{b}')" for b, _, _ in HOUR_BANDS)}) b(hour_band))
+SELECT g.year, g.hour_band, coalesce(c.n_payments, 0) AS n_payments, c.revenue
+FROM g LEFT JOIN c USING (year, hour_band)"""

@@ -24,6 +24,25 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of TB per job).
+# Shuffles start wide and AQE coalesces them to ~256 MB partitions, so a
+# stage neither spills from oversized partitions nor drowns in tiny tasks;
+# skewed partitions above 5x the median (and 512 MB) are split; broadcasts
+# stay under a measured 64 MB.
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "ledgerkit",

@@ -52,10 +52,38 @@ class Tables:
         """Current payments kept by ``matches`` (see ``current_payments_matching``)."""
         return current_payments_matching(self.payments(), matches, list(columns))
 
-    def __getattr__(self, name: str):
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return lambda: self.read(name)
+    def cardholders(self) -> DataFrame:
+        return self.read("cardholders")
+
+    def cards(self) -> DataFrame:
+        return self.read("cards")
+
+    def merchants(self) -> DataFrame:
+        return self.read("merchants")
+
+    def products(self) -> DataFrame:
+        return self.read("products")
+
+    def staff_survey(self) -> DataFrame:
+        return self.read("staff_survey")
+
+    def city_context(self) -> DataFrame:
+        return self.read("city_context")
+
+    def city_distances(self) -> DataFrame:
+        return self.read("city_distances")
+
+    def landing_lines(self) -> DataFrame:
+        return self.read("landing_lines")
+
+    def applicants(self) -> DataFrame:
+        return self.read("applicants")
+
+    def cart_clients(self) -> DataFrame:
+        return self.read("cart_clients")
+
+    def policy_requests(self) -> DataFrame:
+        return self.read("policy_requests")
 
 
 def current_payments(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -42,6 +42,8 @@ CASES = {
     "hourly_amount_profile": sales.HOURLY_AMOUNT_PROFILE_SQL,
     "product_variability": sales.PRODUCT_VARIABILITY_SQL,
     "amount_density_profile": sales.AMOUNT_DENSITY_PROFILE_SQL,
+    "user_recency": sales.USER_RECENCY_SQL,
+    "hour_band_activity": sales.HOUR_BAND_ACTIVITY_SQL,
 }
 
 
