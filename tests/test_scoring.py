@@ -112,3 +112,63 @@ def test_candidates_quota_and_tiers(spark):
     assert got[1].tier == "Prioritat alta" and got[1].score == 15.0
     assert got[104].tier == "Candidat/da adequat/da" and got[103].tier == "No prioritat"
     assert got[104].position == 1 and got[103].position == 2
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+def test_league_skips_dirty_lines_and_breaks_ties_by_appearance(spark):
+    # Made-up match lines, dirty on purpose.
+    lines = _lines(spark, [("lliga/a.tsv", 1, "A\t2 - 1\tB\r"), ("lliga/a.tsv", 2, "C \t1-1\t A"),
+                           ("lliga/a.tsv", 3, "B\t\tC"), ("lliga/a.tsv", 4, "B\t0-1\tC"),
+                           ("lliga/a.tsv", 5, "   "), ("lliga/b.tsv", 1, "X\t0-0\tY"),
+                           ("other/c.tsv", 1, "P\t9-0\tQ")])
+    got = {(r.file_name, r.team): r for r in league.league_table(lines).collect()}
+    a, b, c = got[("lliga/a.tsv", "A")], got[("lliga/a.tsv", "B")], got[("lliga/a.tsv", "C")]
+    assert (a.played, a.points, a.goals_for, a.goals_against) == (2, 4, 3, 2)
+    assert (c.points, b.points) == (4, 0)
+    assert (a.position, c.position, b.position) == (1, 2, 3)        # A appeared before C
+    assert a.top_scorer and not c.top_scorer and b.most_conceded
+    assert got[("lliga/b.tsv", "X")].position == 1 and ("other/c.tsv", "P") not in got
+
+
+def test_triage_malformed_and_weights(spark):
+    # Made-up triage records for the test.
+    lines = _lines(spark, [("triatge/t.txt", 1, "Ann | 40 | Fiebre Alta, tos ,TOS, mareo"),
+                           ("triatge/t.txt", 2, "Bo|x|tos"), ("triatge/t.txt", 3, "Cy|30"),
+                           ("triatge/t.txt", 4, "  "), ("triatge/t.txt", 5, "Di|7|dificultad  respirar,dolor_pecho"),
+                           ("triatge/t.txt", 6, "Ed|50|a|b")])
+    got = {r.line_no: r for r in scoring.triage_patients(lines).collect()}
+    assert set(got) == {1, 2, 3, 5, 6}
+    assert (got[1].name, got[1].age, list(got[1].symptoms), got[1].risk) == (
+        "Ann", 40, ["fiebre_alta", "tos", "tos", "mareo"], 5)
+    assert got[5].risk == 4 and list(got[5].symptoms) == ["dificultad__respirar", "dolor_pecho"]
+    assert [got[i].status for i in (2, 3, 6)] == ["malformed"] * 3
+    assert got[2].rank is None and got[1].rank == 1 and got[5].rank == 2
+
+
+def test_price_policies_nulls_last(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(1, "a", 30, 3, t), (2, "b", None, 3, t), (3, "c", 10, 9, t), (4, "d", 0, 0, t),
+                                (5, "e", 130, 3, t)],
+                               "request_id long, nom string, edat int, codi int, requested_at timestamp_ntz")
+    got = {r.request_id: r for r in scoring.price_policies(df).collect()}
+    assert str(got[1].preu_final) == "650.00" and got[2].preu_final is None and str(got[5].preu_final) == "1150.00"
+    assert got[3].categoria is None and got[3].frau is None
+    assert [r.request_id for r in sorted(got.values(), key=lambda r: r.position)] == [5, 1, 2, 4, 3]
+
+
+def test_cart_latest_capture_ties_to_larger_code(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(1, "a", 20, "18-25", 1, t), (1, "a", 20, " 18-25 ", 3, t),
+                                (1, "a", 20, "18-25", 4, t - dt.timedelta(days=1)), (2, "b", 70, "60+", None, t),
+                                (3, "c", 30, "99", 2, t)],
+                               "id_client long, nom string, edat int, grup_edat string, codi_comportament int, "
+                               "captured_at timestamp_ntz")
+    got = {r.id_client: r for r in scoring.cart_risk(df).collect()}
+    assert got[1].segment == "Cistella abandonada <24h" and abs(got[1].risk - 0.9) < 1e-9
+    assert got[2].risk is None and got[2].segment is None and got[3].risk is None
+    assert got[1].rank == 1 and {got[2].rank, got[3].rank} == {2, 3}
