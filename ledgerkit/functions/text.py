@@ -35,12 +35,3 @@ def remove_all(c: str | Column, *needles: str) -> Column:
         out = F.replace(out, F.lit(needle), F.lit(""))
     return out
 
-
-def is_integer_text(c: str | Column) -> Column:
-    """True when the text is an optionally signed run of ASCII digits."""
-    return col(c).rlike(r"^[+-]?[0-9]+$")
-
-
-def integer_text(c: str | Column) -> Column:
-    """Canonical text of an integer value (plain decimal, no grouping)."""
-    return col(c).cast("string")

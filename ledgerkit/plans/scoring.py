@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import strip
 from ledgerkit.functions.tokens import normalize_tokens, weighted_token_sum, weights_map
+from ledgerkit.operators.common import validate_rules
 from ledgerkit.operators.dedup import latest_per_key
 from ledgerkit.operators.relational import global_rank, lookup, rule_table
 from ledgerkit.sources.landing import in_folder
@@ -38,13 +39,8 @@ def rank_candidates(applicants: DataFrame, quota: int = QUOTA) -> DataFrame:
     level must be in 0..3; NULL fails. Arrival order is ``rebut_at`` then
     ``sol_id``.
     """
-    def bad(c, lo, hi=None):
-        ok = (F.col(c) >= lo) if hi is None else F.col(c).between(lo, hi)
-        return ~F.coalesce(ok, F.lit(False))
-
-    reason = F.when(bad("experiencia", 0), F.lit("experiencia"))
-    for c in LEVEL_FIELDS:
-        reason = reason.when(bad(c, 0, 3), F.lit(c))
+    reason = validate_rules([("experiencia", F.col("experiencia") >= 0)]
+                            + [(c, F.col(c).between(0, 3)) for c in LEVEL_FIELDS])
     score = (F.lit(1.5) * F.col("experiencia") + F.col("catala") + F.col("excel")
              + F.col("titulacio")).cast("double")
     tier = F.when(score >= TIERS[0][0], F.lit(TIERS[0][1]))

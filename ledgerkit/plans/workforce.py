@@ -26,6 +26,7 @@ from ledgerkit.functions.dates import age_years, date_from_parts
 from ledgerkit.functions.encoding import repair_mojibake
 from ledgerkit.functions.money import MONEY, parse_salary
 from ledgerkit.operators import profile, reshape, stats
+from ledgerkit.operators.common import check_consistency
 from ledgerkit.operators.relational import rank_rows
 from ledgerkit.sources.landing import documents
 from ledgerkit.sources.tables import SURVEY_DATA_COLUMNS
@@ -160,8 +161,7 @@ CONSISTENCY_RULES = [
 
 def survey_consistency_flags(survey: DataFrame) -> DataFrame:
     """Rows whose children or car fields contradict each other, with the rules broken."""
-    flags = F.array_compact(F.array(*[
-        F.when(F.coalesce(rule(), F.lit(False)), F.lit(name)) for name, rule in CONSISTENCY_RULES]))
+    flags = check_consistency([(name, rule()) for name, rule in CONSISTENCY_RULES])
     return survey.select(*KEYS, flags.alias("flags")).filter(F.size("flags") > 0)
 
 

@@ -108,3 +108,61 @@ def test_margins_are_means_of_rows(spark):
     for (g, c), v in got.items():
         assert math.isclose(v, want.loc[g, c])
     assert len(got) == 3 + 2 + 2 + 1
+
+
+def test_mutations(spark):
+    from ledgerkit.operators import mutate
+    df = spark.createDataFrame([(1, "a", 1.0), (2, None, 2.0), (3, "c", None)], "id int, s string, x double")
+    upd = mutate.update_where(df, F.col("x") > 1.5, {"s": "big", "x": F.col("x") * 2})
+    assert sorted(tuple(r) for r in upd.collect()) == [(1, "a", 1.0), (2, "big", 4.0), (3, "c", None)]
+    kept = mutate.delete_where(df, F.col("s") == "a")          # NULL predicate keeps the row
+    assert sorted(r.id for r in kept.collect()) == [2, 3]
+    more = mutate.insert_rows(df, spark.createDataFrame([(9,)], "id long"))
+    assert more.columns == df.columns and more.filter("id = 9 and s is null and x is null").count() == 1
+    wider = mutate.add_column(df, "new_date", "date")
+    assert dict(wider.dtypes)["new_date"] == "date"
+    assert mutate.drop_columns(wider, ["x", "new_date"]).columns == ["id", "s"]
+
+
+def test_first_event_and_earliest(spark):
+    df = spark.createDataFrame([("u", 3, "b"), ("u", 1, "z"), ("u", 1, "a"), ("v", None, "q"), ("v", 2, "r")],
+                               "k string, t int, id string")
+    first = {(r.k, r.id) for r in dedup.flag_first_event(df, "k", "t", "id").filter("is_first").collect()}
+    assert first == {("u", "a"), ("v", "r")}
+    early = {(r.k, r.id) for r in dedup.earliest_per_key(df, ["k"], "t", ["id"]).collect()}
+    assert early == first
+
+
+def test_key_difference_and_unmatched(spark):
+    from ledgerkit.operators.relational import key_difference
+    a = spark.createDataFrame([("x",), ("y",), ("y",), (None,)], "c string")
+    b = spark.createDataFrame([("y",), ("z",)], "c string")
+    assert [r.c for r in key_difference(a, b, "c").collect()] == ["x"]
+    assert [r.c for r in key_difference(b, a, "c").collect()] == ["z"]
+    assert [tuple(r) for r in common.audit_unmatched(a, "c", b, "c").collect()] == [("x", 1)]
+
+
+def test_required_fields_first_valid_transform(spark):
+    df = spark.createDataFrame([("g", 1, 10.0), ("g", 2, None), ("g", 3, 30.0), ("h", 4, 5.0), (None, 5, 7.0)],
+                               "grp string, seq int, v double")
+    complete, missing = common.require_fields(df, ["grp", "v"])
+    assert complete.count() == 3 and sorted(r.seq for r in missing.collect()) == [2, 5]
+    first = common.first_n_valid(df, F.col("v") > 6, ["seq"], 1, groups=["grp"])
+    assert sorted([(r.grp, r.seq) for r in first.collect()], key=str) == sorted([("g", 1), (None, 5)], key=str)
+    means = {r.seq: r.m for r in common.group_transform(df, ["grp"], "v", "m").collect()}
+    assert means[2] == 20.0 and means[4] == 5.0 and means[5] is None
+    medians = {r.seq: r.m for r in common.group_transform(df, ["grp"], "v", "m", fn="median").collect()}
+    assert medians[1] == 20.0
+    filled = [r.x for r in df.select(common.impute_constant("v", 0, "int").alias("x")).orderBy("seq").collect()]
+    assert filled == [10, 0, 30, 5, 7]
+    flags = df.select(common.check_consistency([("big", F.col("v") > 8), ("g", F.col("grp") == "g")]).alias("f"))
+    assert [list(r.f) for r in flags.orderBy(F.col("f").cast("string")).collect()][:2] == [[], []]
+
+
+def test_text_helpers(spark):
+    from ledgerkit.functions.text import normalize_label, remove_all, strip
+    df = spark.createDataFrame([(" Insufficient  Funds \t",), (None,)], "s string")
+    r = df.select(normalize_label("s").alias("a"), remove_all("s", "Funds", " ").alias("b"),
+                  strip("s").alias("c")).collect()
+    assert (r[0].a, r[0].b, r[0].c) == ("insufficient__funds_\t", "Insufficient\t", "Insufficient  Funds")
+    assert (r[1].a, r[1].b, r[1].c) == (None, None, None)
