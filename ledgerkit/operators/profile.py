@@ -75,7 +75,8 @@ def profile_table(df: DataFrame) -> DataFrame:
             F.max(F.when(F.col("_rank") == 1, F.col("n"))).alias("top_freq"))
         nulls = [F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")]
         parts.append(counts.join(per_col, "column_name", "left").select(
-            "column_name", "n_non_null", "n_distinct", "top_value", "top_freq", *nulls))
+            "column_name", "n_non_null", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+            "top_value", "top_freq", *nulls))
     body = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (types.join(body, "column_name", "left").orderBy("_pos")
             .select("column_name", "data_type", "n_non_null", "n_distinct", "top_value", "top_freq",

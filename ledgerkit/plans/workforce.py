@@ -646,3 +646,34 @@ tf AS (SELECT column_name, value, count(*) AS n,
        FROM t GROUP BY 1, 2)
 SELECT column_name, CAST(b AS VARCHAR) AS bucket, count(*) AS n FROM h GROUP BY 1, 2
 UNION ALL SELECT column_name, value, n FROM tf WHERE rk <= 10"""
+
+# Spark simple type names of the survey columns, in table order.
+SURVEY_TYPES = {"workbook": "string", "row_index": "bigint", "nom": "string", "cognoms": "string",
+                "dni": "string", "pais_origen": "string", "ciutat": "string", "dia_naixement": "int",
+                "mes_naixement": "int", "any_naixement": "int", "genere": "string", "salari_mensual": "string",
+                "fills": "boolean", "no_fills": "boolean", "nombre_fills": "int", "grup_professional": "string",
+                "carrec": "string", "te_cotxe": "boolean", "km_anuals": "double", "consum_l_100km": "double",
+                "temperatura_ciutat": "double"}
+_PROFILE_NUM = [c for c, t in SURVEY_TYPES.items() if t in ("int", "bigint", "double")]
+_PROFILE_TXT = [c for c, t in SURVEY_TYPES.items() if t not in ("int", "bigint", "double")]
+
+SURVEY_PROFILE_SQL = f"""WITH
+t(column_name, data_type, pos) AS (VALUES {", ".join(f"('{c}', '{t}', {i})" for i, (c, t) in enumerate(SURVEY_TYPES.items()))}),
+num AS (SELECT * FROM (SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _PROFILE_NUM)} FROM staff_survey)
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(_PROFILE_NUM)}))),
+ns AS (SELECT column_name, count(value) AS n_non_null, avg(value) AS mean, stddev_samp(value) AS std,
+              min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+              quantile_cont(value, 0.75) AS q75, max(value) AS max FROM num GROUP BY 1),
+txt AS (SELECT * FROM (SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _PROFILE_TXT)} FROM staff_survey)
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(_PROFILE_TXT)}))),
+tc AS (SELECT column_name, count(value) AS n_non_null FROM txt GROUP BY 1),
+tf AS (SELECT column_name, value, count(*) AS n,
+              row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS rk
+       FROM txt WHERE value IS NOT NULL GROUP BY 1, 2),
+td AS (SELECT column_name, count(*) AS n_distinct, max(value) FILTER (WHERE rk = 1) AS top_value,
+              max(n) FILTER (WHERE rk = 1) AS top_freq FROM tf GROUP BY 1)
+SELECT t.column_name, t.data_type, coalesce(ns.n_non_null, tc.n_non_null) AS n_non_null,
+       CASE WHEN tc.column_name IS NOT NULL THEN coalesce(td.n_distinct, 0) END AS n_distinct,
+       td.top_value, td.top_freq, ns.mean, ns.std, ns.min, ns.q25, ns.q50, ns.q75, ns.max
+FROM t LEFT JOIN ns USING (column_name) LEFT JOIN tc USING (column_name) LEFT JOIN td USING (column_name)
+ORDER BY t.pos"""

@@ -30,6 +30,7 @@ CASES = {
     "impute_salary_median": wf.IMPUTE_SALARY_MEDIAN_SQL,
     "salary_increment": wf.SALARY_INCREMENT_SQL,
     "survey_distributions": wf.SURVEY_DISTRIBUTIONS_SQL,
+    "survey_profile": wf.SURVEY_PROFILE_SQL,
 }
 
 
