@@ -9,6 +9,8 @@ return the written result read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from ledgerkit.plans import workforce as wf
 from ledgerkit.session import output_dir
 from ledgerkit.sources.tables import PAYMENT_COLUMNS, Tables
 
+log = logging.getLogger(__name__)
+
 # --------------------------------------------------------------------------
 # Payments reporting
 
@@ -347,7 +351,15 @@ def salary_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wf.salary_policy_rates(Tables(spark, data_dir).landing_lines())
+    """The policy as (section, band, rate). A missing, repeated or unreadable
+    policy file gives no rows; the problem is logged and written as a report."""
+    lines = Tables(spark, data_dir).landing_lines()
+    errors = wf.policy_errors(lines)
+    problems = [r.error for r in errors.collect()]   # at most one row
+    if problems:
+        log.error("salary policy: %s", "; ".join(problems))
+        errors.write.mode("errorifexists").json(f"{output_dir(spark, 'salary_policy')}/errors")
+    return wf.salary_policy_rates(lines)
 
 
 def salary_increment(spark: SparkSession, data_dir: str) -> DataFrame:

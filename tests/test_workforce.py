@@ -158,3 +158,15 @@ def test_clean_employees_invariants(spark, odd_dir):
     assert clean.filter(F.col("imputed_salary") & F.col("salary").isNull()).count() == 0
     titles = {r.carrec for r in clean.select("carrec").distinct().collect()}
     assert titles <= {"Cap d'equip", "Director", "Comercial", "Administratiu", "Tècnic", None}
+
+
+def test_policy_errors_for_missing_and_repeated_files(spark):
+    # Made-up policy lines for the test.
+    ok = spark.createDataFrame([("config/politica_salarial.json", 1, '{"a": {"x": 1}}')],
+                               "file_name string, line_no long, line string")
+    twice = ok.unionByName(ok)
+    none = ok.filter("false")
+    assert wf.policy_errors(ok).count() == 0 and wf.salary_policy_rates(ok).count() == 1
+    assert wf.policy_errors(twice).count() == 1 and wf.salary_policy_rates(twice).count() == 0
+    assert [r.error for r in wf.policy_errors(none).collect()] == ["config/politica_salarial.json is absent"]
+    assert wf.salary_policy_rates(none).count() == 0
