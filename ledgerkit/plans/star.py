@@ -23,6 +23,7 @@ from ledgerkit.functions.tokens import split_list
 from ledgerkit.operators.audit import audit_foreign_key, audit_primary_key
 from ledgerkit.operators.mutate import delete_keys, update_where
 from ledgerkit.plans.payments import cardholder_dimension, current_payments_cte
+from ledgerkit.sources.schemas import PAYMENTS as PAYMENTS_SCHEMA
 
 
 def _delivery_rank(payments: DataFrame, latest: bool) -> DataFrame:
@@ -35,11 +36,17 @@ def _delivery_rank(payments: DataFrame, latest: bool) -> DataFrame:
 
 
 # DuckDB: the fact table of a key-enforcing load (first delivery per id) and
-# the current table after merging every delivery (latest delivery per id).
-INGEST_PAYMENT_STAR_SQL = """SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at) AS _rn FROM payments) WHERE _rn = 1"""
-PAYMENTS_UPSERT_SQL = """SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS _rn FROM payments) WHERE _rn = 1"""
+# the current table after merging every delivery (latest delivery per id);
+# remaining ties by the whole row, column names in order, NULLs first.
+_ROW_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in sorted(
+    f.split()[0] for f in PAYMENTS_SCHEMA.split(", ")) if c not in ("id", "loaded_at"))
+FIRST_DELIVERY_SQL = f"""SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at, {_ROW_TIES}) AS _rn FROM payments)
+WHERE _rn = 1"""
+INGEST_PAYMENT_STAR_SQL = FIRST_DELIVERY_SQL
+PAYMENTS_UPSERT_SQL = f"""SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, {_ROW_TIES}) AS _rn FROM payments)
+WHERE _rn = 1"""
 
 
 def first_deliveries(payments: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ deliveries arriving in ``loaded_at`` order. Each micro-batch, in
 1. keeps the earliest delivery of every id within the batch;
 2. drops ids already written by earlier batches (anti-join against the fact
    table, pruned to earlier ``batch_id`` partitions);
-3. writes the new fact rows and per-batch deltas: payments per month,
-   count and total per merchant and day, payments per user, and alerts for
-   users whose running count crosses a threshold in this batch.
+3. writes the new fact rows, the batch's deltas (payments per month, count
+   and total per merchant and day, payments per user: one ``GROUPING SETS``
+   aggregate, so one pass and one write), and alerts for users whose running
+   count crosses a threshold in this batch.
 
 Every output table is partitioned by ``batch_id`` and written with dynamic
 partition overwrite, so re-running a batch after a failure replaces only
@@ -19,7 +20,7 @@ to the deltas of the batch that brought them, and readers sum the deltas.
 
 Scale notes: the per-batch anti-join reads only the ``id`` column of earlier
 fact partitions; the user counts before a batch come from the per-batch user
-deltas restricted to the batch's users.
+deltas restricted to the batch's users; each batch writes three tables.
 """
 
 from __future__ import annotations
@@ -33,10 +34,11 @@ from ledgerkit.functions.dates import month_start
 
 ALERT_THRESHOLD = 80
 # Schemas of the maintained tables (``fact`` has the payment columns plus batch_id).
+# ``deltas`` holds one grouping set per ``kind``: 'month' (month), 'merchant_day'
+# (business_id, day) and 'user' (user_id), each with a count and an amount total.
 SCHEMAS = {
-    "monthly": "month date, n_payments bigint, batch_id bigint",
-    "merchant_daily": "business_id string, day date, n_payments bigint, total decimal(28,2), batch_id bigint",
-    "user_counts": "user_id bigint, n bigint, batch_id bigint",
+    "deltas": ("kind string, month date, business_id string, day date, user_id bigint, n bigint, "
+               "total decimal(28,2), batch_id bigint"),
     "alerts": "user_id bigint, crossed_at timestamp_ntz, batch_id bigint",
 }
 
@@ -87,18 +89,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str,
     new = candidates.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
         _write_batch(new, root, "fact")
-        _write_batch(new.filter(F.col("timestamp").isNotNull())
-                        .groupBy("batch_id", month_start("timestamp").alias("month"))
-                        .agg(F.count(F.lit(1)).alias("n_payments")), root, "monthly")
-        _write_batch(new.filter(F.col("timestamp").isNotNull())
-                        .groupBy("batch_id", "business_id", F.to_date("timestamp").alias("day"))
-                        .agg(F.count(F.lit(1)).alias("n_payments"),
-                             F.sum("amount").cast("decimal(28,2)").alias("total")),
-                     root, "merchant_daily")
+        _write_batch(batch_deltas(new), root, "deltas")
         users = new.filter(F.col("user_id").isNotNull())
-        _write_batch(users.groupBy("batch_id", "user_id").agg(F.count(F.lit(1)).alias("n")),
-                     root, "user_counts")
-        before = _read_earlier(spark, root, "user_counts", batch_id)
+        deltas = _read_earlier(spark, root, "deltas", batch_id)
+        before = None if deltas is None else deltas.filter(F.col("kind") == "user")
         batch_users = users.select("user_id").distinct()
         prior = (before.join(batch_users, "user_id", "left_semi")
                        .groupBy("user_id").agg(F.sum("n").alias("_prior"))
@@ -118,6 +112,25 @@ def process_batch(batch: DataFrame, batch_id: int, root: str,
         new.unpersist()
 
 
+def batch_deltas(new: DataFrame) -> DataFrame:
+    """Per-batch counts and totals by month, by merchant and day, and by user,
+    as one ``GROUPING SETS`` aggregate. Groups that stem from a NULL time or
+    user are dropped; a NULL merchant id is kept as its own group."""
+    keyed = new.select("batch_id", month_start("timestamp").alias("month"), "business_id",
+                       F.to_date("timestamp").alias("day"), "user_id", "amount")
+    sets = [["batch_id", "month"], ["batch_id", "business_id", "day"], ["batch_id", "user_id"]]
+    agg = keyed.groupingSets(sets, "batch_id", "month", "business_id", "day", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(28,2)").alias("total"),
+        F.grouping("month").alias("_gm"), F.grouping("day").alias("_gd"), F.grouping("user_id").alias("_gu"))
+    kind = (F.when(F.col("_gm") == 0, F.lit("month")).when(F.col("_gd") == 0, F.lit("merchant_day"))
+             .otherwise(F.lit("user")))
+    out = agg.withColumn("kind", kind)
+    keep = (((F.col("kind") == "month") & F.col("month").isNotNull())
+            | ((F.col("kind") == "merchant_day") & F.col("day").isNotNull())
+            | ((F.col("kind") == "user") & F.col("user_id").isNotNull()))
+    return out.filter(keep).select("kind", "month", "business_id", "day", "user_id", "n", "total", "batch_id")
+
+
 def start_payment_stream(deliveries: DataFrame, root: str, checkpoint: str,
                          threshold: int = ALERT_THRESHOLD, available_now: bool = True,
                          query_name: str | None = None) -> StreamingQuery:
@@ -149,20 +162,24 @@ def ingested_payments(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_path(root, "fact")).drop("batch_id")
 
 
+def _deltas(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return _read(spark, root, "deltas").filter(F.col("kind") == kind)
+
+
 def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return (_read(spark, root, "monthly").groupBy("month")
-            .agg(F.sum("n_payments").cast("bigint").alias("n_payments")))
+    return (_deltas(spark, root, "month").groupBy("month")
+            .agg(F.sum("n").cast("bigint").alias("n_payments")))
 
 
 def merchant_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    return (_read(spark, root, "merchant_daily").groupBy("business_id", "day")
-            .agg(F.sum("n_payments").cast("bigint").alias("n_payments"),
+    return (_deltas(spark, root, "merchant_day").groupBy("business_id", "day")
+            .agg(F.sum("n").cast("bigint").alias("n_payments"),
                  F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("total")))
 
 
 def heavy_user_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerted users with their final payment count and the crossing time."""
-    counts = _read(spark, root, "user_counts").groupBy("user_id").agg(
+    counts = _deltas(spark, root, "user").groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("n_payments"))
     alerts = _read(spark, root, "alerts").select("user_id", "crossed_at")
     return alerts.join(counts, "user_id").select("user_id", "n_payments", "crossed_at")
