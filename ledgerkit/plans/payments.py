@@ -401,8 +401,10 @@ SELECT id, name, surname FROM ch WHERE rn = 1 AND id IN (SELECT user_id FROM hea
 
 def merchant_category_revenue(current: DataFrame, merchants: DataFrame) -> DataFrame:
     """Revenue and payment count per merchant category and year, with the
-    category's share of the year's revenue."""
-    per_merchant = (current.groupBy("business_id", F.year("timestamp").alias("year"))
+    category's share of the year's revenue. Payments without a timestamp
+    have no year and are left out, as in the other calendar reports."""
+    per_merchant = (current.filter(F.col("timestamp").isNotNull())
+                    .groupBy("business_id", F.year("timestamp").alias("year"))
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
     per_cat = (per_merchant
                .join(merchants.select(F.col("company_id").alias("business_id"), "merchant_category"),
@@ -418,7 +420,8 @@ def merchant_category_revenue(current: DataFrame, merchants: DataFrame) -> DataF
 MERCHANT_CATEGORY_REVENUE_SQL = f"""WITH {current_payments_cte("business_id", "timestamp", "amount")},
 c AS (SELECT m.merchant_category, CAST(year(p.timestamp) AS INTEGER) AS year, count(*) AS n_payments,
              CAST(sum(p.amount) AS DECIMAL(28,2)) AS revenue
-      FROM current_payments p JOIN merchants m ON p.business_id = m.company_id GROUP BY ALL)
+      FROM current_payments p JOIN merchants m ON p.business_id = m.company_id
+      WHERE p.timestamp IS NOT NULL GROUP BY ALL)
 SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY year) <> 0
           THEN 100.0 * CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY year) AS DOUBLE) END
           AS share_pct
