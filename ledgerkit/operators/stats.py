@@ -3,10 +3,10 @@ kernel densities.
 
 Exact quantiles are computed from a value-frequency table rather than by
 collecting each group's values: ``groupBy(group, value).count()`` is a
-partially aggregated shuffle, and a running count over the (much smaller)
-frequency table locates the order statistics. A group holding a third of all
-rows therefore costs one row per distinct value, never one buffer of all its
-values. Quantiles use linear interpolation at position ``p * (n - 1)``
+partially aggregated shuffle, and running counts over the (much smaller)
+frequency table locate the order statistics. The running counts are split
+into value buckets per group, so a group holding a third of all rows costs
+one row per distinct value, spread over many tasks. Quantiles use linear interpolation at position ``p * (n - 1)``
 (0-based), the rule of pandas and of SQL ``quantile_cont``.
 """
 
@@ -30,16 +30,37 @@ def value_frequencies(df: DataFrame, groups: Sequence[str], value: str | Column,
               .groupBy(*groups, name).agg(F.count(F.lit(1)).alias("c")))
 
 
-def _ranked(freq: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
+def _ranked(freq: DataFrame, groups: Sequence[str], name: str, buckets: int = 1024) -> DataFrame:
     """Add ``lo``/``hi``: the 0-based row positions [lo, hi) each value covers,
-    and ``n``, the group's row count."""
-    part = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
-    ordered = part.orderBy(name)
-    return (freq.withColumn("hi", F.sum("c").over(
-                ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .withColumn("n", F.sum("c").over(
-                ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-                .withColumn("lo", F.col("hi") - F.col("c")))
+    and ``n``, the group's row count.
+
+    Each group's value range is cut into ``buckets`` equal-width buckets; the
+    bucket of a value never decreases as the value grows, so a value's
+    position is the count of earlier buckets in its group (a table of at most
+    ``buckets`` rows per group) plus the running count within its bucket.
+    The running count is a window per (group, bucket), so no task ever holds
+    all distinct values of a large group.
+    """
+    g = list(groups)
+    if not g:
+        freq, g = freq.withColumn("_g0", F.lit(0)), ["_g0"]
+    rng = freq.groupBy(*g).agg(F.min(name).alias("_vmin"), F.max(name).alias("_vmax"))
+    width = (F.col("_vmax") - F.col("_vmin")) / F.lit(buckets)
+    bucket = F.when(F.col("_vmax") == F.col("_vmin"), F.lit(0)).otherwise(
+        F.least(F.floor((F.col(name) - F.col("_vmin")) / width), F.lit(buckets - 1))).cast("int")
+    with_b = freq.join(rng, g).withColumn("_b", bucket).drop("_vmin", "_vmax")
+    sizes = with_b.groupBy(*g, "_b").agg(F.sum("c").alias("_bc"))
+    offsets = sizes.select(
+        *g, "_b",
+        F.coalesce(F.sum("_bc").over(Window.partitionBy(*g).orderBy("_b").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bc").over(Window.partitionBy(*g)).alias("n"))
+    within = Window.partitionBy(*g, "_b").orderBy(name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (with_b.join(offsets, [*g, "_b"])
+              .withColumn("hi", F.col("_off") + F.sum("c").over(within))
+              .withColumn("lo", F.col("hi") - F.col("c"))
+              .drop("_b", "_off"))
+    return ranked.drop("_g0") if "_g0" in ranked.columns else ranked
 
 
 def _at(pos: Column, name: str) -> Column:

@@ -166,3 +166,19 @@ def test_text_helpers(spark):
                   strip("s").alias("c")).collect()
     assert (r[0].a, r[0].b, r[0].c) == ("insufficient__funds_\t", "Insufficient\t", "Insufficient  Funds")
     assert (r[1].a, r[1].b, r[1].c) == (None, None, None)
+
+
+def test_quantiles_with_many_distinct_values(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    hot = rng.lognormal(3, 2, 15000)                  # heavy tail: most values in the low buckets
+    cold = np.round(rng.normal(50, 5, 5000), 1)       # many ties
+    rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in stats.exact_quantiles(df, ["g"], "v", {"a": .01, "b": .5, "c": .999}).collect()}
+    for name, vals in [("hot", hot), ("cold", cold), ("one", np.array([4.0]))]:
+        assert got[name].n == len(vals)
+        for label, p in [("a", .01), ("b", .5), ("c", .999)]:
+            assert math.isclose(getattr(got[name], label), float(np.quantile(vals, p)), rel_tol=1e-12)
+    overall = stats.exact_quantiles(df, [], "v", {"m": .5}).collect()[0].m
+    assert math.isclose(overall, float(np.quantile(np.concatenate([hot, cold, [4.0]]), .5)), rel_tol=1e-12)
