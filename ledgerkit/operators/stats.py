@@ -30,25 +30,32 @@ def value_frequencies(df: DataFrame, groups: Sequence[str], value: str | Column,
               .groupBy(*groups, name).agg(F.count(F.lit(1)).alias("c")))
 
 
-def _ranked(freq: DataFrame, groups: Sequence[str], name: str, buckets: int = 1024) -> DataFrame:
+BUCKETS_PER_DOUBLING = 64
+
+
+def value_bucket(v: Column, per_doubling: int = BUCKETS_PER_DOUBLING) -> Column:
+    """A bucket number that never decreases as ``v`` grows: ``per_doubling``
+    buckets per doubling of ``1 + |v|``, negative values below zero. Any
+    double falls in one of a bounded number of buckets (about
+    ``2 * 1024 * per_doubling``), and heavy tails spread over many of them."""
+    up = F.floor(F.lit(float(per_doubling)) * F.log2(F.lit(1.0) + F.abs(v)))
+    return F.when(v >= 0, up).otherwise(F.lit(-1) - up).cast("long")
+
+
+def _ranked(freq: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     """Add ``lo``/``hi``: the 0-based row positions [lo, hi) each value covers,
     and ``n``, the group's row count.
 
-    Each group's value range is cut into ``buckets`` equal-width buckets; the
-    bucket of a value never decreases as the value grows, so a value's
-    position is the count of earlier buckets in its group (a table of at most
-    ``buckets`` rows per group) plus the running count within its bucket.
-    The running count is a window per (group, bucket), so no task ever holds
-    all distinct values of a large group.
+    Values are cut into monotone buckets (``value_bucket``), so a value's
+    position is the count of its group's earlier buckets (a small table per
+    group) plus the running count within its bucket. The running count is a
+    window per (group, bucket), so no task holds all distinct values of a
+    large group.
     """
     g = list(groups)
     if not g:
         freq, g = freq.withColumn("_g0", F.lit(0)), ["_g0"]
-    rng = freq.groupBy(*g).agg(F.min(name).alias("_vmin"), F.max(name).alias("_vmax"))
-    width = (F.col("_vmax") - F.col("_vmin")) / F.lit(buckets)
-    bucket = F.when(F.col("_vmax") == F.col("_vmin"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col(name) - F.col("_vmin")) / width), F.lit(buckets - 1))).cast("int")
-    with_b = freq.join(rng, g).withColumn("_b", bucket).drop("_vmin", "_vmax")
+    with_b = freq.withColumn("_b", value_bucket(F.col(name)))
     sizes = with_b.groupBy(*g, "_b").agg(F.sum("c").alias("_bc"))
     offsets = sizes.select(
         *g, "_b",
