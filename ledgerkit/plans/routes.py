@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.session import ship_by_value
+
 # Island cities left out of road routes.
 EXCLUDED_CITIES = ("Illa de Cabrit", "Illa Roja de Mar")
 MAX_CITIES = 3000
@@ -90,3 +92,7 @@ walk(origin, cur, path, total, k) AS (
   FROM walk w, LATERAL (SELECT dst, dist FROM e WHERE e.src = w.cur AND NOT list_contains(w.path, e.dst)
                         ORDER BY dist, dst LIMIT 1) nx)
 SELECT origin, cur AS destination, path, CAST(k AS INTEGER) AS n_hops, CAST(total AS DOUBLE) AS distance FROM walk"""
+
+
+# Tasks carry this module's code, so executors need not import the package.
+ship_by_value(__name__)

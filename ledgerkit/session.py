@@ -62,6 +62,20 @@ def build_session(
     return builder.getOrCreate()
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send a module's code to Python workers inside the pickled tasks.
+
+    Operators that run Python on executors (``mapInPandas``, Python data
+    sources) keep their worker-side code in one self-contained module; with
+    this, executors need not have the package installed or on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 

@@ -30,6 +30,8 @@ import urllib.request
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ledgerkit.session import ship_by_value
+
 SCHEMA = "url string, resource_id string, offset int, status int, fetched_at string, body string"
 
 
@@ -113,3 +115,7 @@ class RestPagesDataSource(DataSource):
 def register(spark: SparkSession) -> None:
     """Make ``spark.read.format("rest_pages")`` available in this session."""
     spark.dataSource.register(RestPagesDataSource)
+
+
+# Tasks carry this module's code, so executors need not import the package.
+ship_by_value(__name__)

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.session import ship_by_value
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -109,3 +111,7 @@ def cells_to_table(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (cells.filter(F.col("column_name").isin(*columns))
             .groupBy("workbook", "row_index").pivot("column_name", list(columns))
             .agg(F.first("value")))
+
+
+# Tasks carry this module's code, so executors need not import the package.
+ship_by_value(__name__)
