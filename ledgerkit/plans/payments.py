@@ -43,8 +43,6 @@ def current_payments_cte(*columns: str) -> str:
     FROM payments) WHERE _rn = 1)"""
 
 
-CURRENT_PAYMENTS_CTE = current_payments_cte()
-
 # DuckDB: one row per cardholder id with its region (American wins).
 CARDHOLDER_REGIONS_CTE = """regions AS (
   SELECT id,

@@ -48,10 +48,6 @@ class Tables:
         """
         return current_payments(self.payments(), list(columns) or None)
 
-    def current_payments_where(self, matches, *columns: str) -> DataFrame:
-        """Current payments kept by ``matches`` (see ``current_payments_matching``)."""
-        return current_payments_matching(self.payments(), matches, list(columns))
-
     def cardholders(self) -> DataFrame:
         return self.read("cardholders")
 
