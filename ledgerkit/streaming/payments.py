@@ -18,8 +18,9 @@ that batch's own partitions instead of adding to them; the checkpoint then resum
 committed batch. Nothing is dropped for lateness: late payments simply add
 to the deltas of the batch that brought them, and readers sum the deltas.
 
-Scale notes: the per-batch anti-join reads only the ``id`` column of earlier
-fact partitions; the user counts before a batch come from the per-batch user
+Scale notes: the per-batch check reads only the ``id`` column of earlier fact
+partitions and probes it with the batch's ids (a semi-join whose small side
+is the batch), so the history is scanned, not shuffled; the user counts before a batch come from the per-batch user
 deltas restricted to the batch's users; each batch writes three tables.
 """
 
@@ -85,7 +86,11 @@ def process_batch(batch: DataFrame, batch_id: int, root: str,
     candidates = first_deliveries_in_batch(batch)
     seen = _read_earlier(spark, root, "fact", batch_id, "id string, batch_id bigint")
     if seen is not None:
-        candidates = candidates.join(seen.select("id"), "id", "left_anti")
+        # Look the batch's ids up in the history rather than the other way
+        # round: the batch side is small, so the semi-join can broadcast it
+        # and only scan the earlier ids; the anti-join then meets a small set.
+        already = seen.select("id").join(candidates.select("id"), "id", "left_semi")
+        candidates = candidates.join(already, "id", "left_anti")
     new = candidates.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
         _write_batch(new, root, "fact")
