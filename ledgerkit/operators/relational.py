@@ -59,10 +59,10 @@ def lookup(df: DataFrame, rules: DataFrame, left_on: str | Column, right_on: str
     r = rules.withColumnRenamed(right_on, "_rule_key").withColumn("_rule_hit", F.lit(True))
     out = df.join(F.broadcast(r), key == F.col("_rule_key"), "left")
     if on_missing == "error":
-        out = out.withColumn("_rule_hit", F.when(
-            F.col("_rule_hit").isNull(),
-            F.raise_error(F.concat(F.lit("unknown code: "), key.cast("string")))
-        ).otherwise(F.col("_rule_hit")))
+        # A filter predicate is always evaluated (a dropped column would be
+        # pruned away), so every row with an unknown code raises.
+        out = out.filter(F.when(F.col("_rule_hit").isNull(), F.raise_error(
+            F.concat(F.lit("unknown code: "), key.cast("string")))).otherwise(F.lit(True)))
     return out.drop("_rule_key", "_rule_hit")
 
 

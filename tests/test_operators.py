@@ -182,3 +182,23 @@ def test_quantiles_with_many_distinct_values(spark):
             assert math.isclose(getattr(got[name], label), float(np.quantile(vals, p)), rel_tol=1e-12)
     overall = stats.exact_quantiles(df, [], "v", {"m": .5}).collect()[0].m
     assert math.isclose(overall, float(np.quantile(np.concatenate([hot, cold, [4.0]]), .5)), rel_tol=1e-12)
+
+
+def test_route_size_guard_and_strict_lookup(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from ledgerkit.operators.relational import lookup, rule_table
+    from ledgerkit.plans.routes import greedy_routes
+    # Made-up cities for the test.
+    names = ["A", "B", "C", "D"]
+    dist = spark.createDataFrame([(a, b, float(abs(i - j))) for i, a in enumerate(names)
+                                  for j, b in enumerate(names)], "src string, dst string, dist double")
+    with pytest.raises(ValueError):
+        greedy_routes(dist, excluded=(), max_cities=3)
+    assert greedy_routes(dist, excluded=("D",)).count() == 9
+    rules = rule_table(spark, {1: {"label": "one"}, 2: {"label": "two"}}, "code int, label string")
+    rows = spark.createDataFrame([(1,), (3,)], "c int")
+    assert sorted((r.c, r.label) for r in lookup(rows, rules, "c", "code").collect()) == [(1, "one"), (3, None)]
+    with pytest.raises(PySparkException):
+        lookup(rows, rules, "c", "code", on_missing="error").collect()
