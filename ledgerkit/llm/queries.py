@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import quality, toxicity
+from ledgerkit.llm import decontamination, packing, quality, toxicity
 from ledgerkit.llm.linear import remainder
 
 
@@ -30,3 +32,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, trained).select(
         "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, one row a piece, with a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with up to a fifth of its words replaced."""
+    return decontamination.find_overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

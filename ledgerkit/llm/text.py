@@ -61,6 +61,14 @@ def whitespace() -> np.ndarray:
     return table
 
 
+def separators() -> np.ndarray:
+    """White space, control characters and ASCII punctuation."""
+    table = np.zeros(256, bool)
+    table[:128] = True
+    table[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
+    return table
+
+
 def lowered() -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
@@ -105,16 +113,17 @@ def inverses(n: int) -> np.ndarray:
     return powers(_BASE_INVERSE, n)
 
 
-def words(texts: pa.Array, fold: bool = True) -> Words:
-    """Words of every text with their hashes."""
-    found, _ = word_starts(texts, (), fold)
+def words(texts: pa.Array, fold: bool = True, between: np.ndarray | None = None) -> Words:
+    """Words of every text with their hashes; ``between`` marks the bytes that part words."""
+    found, _ = word_starts(texts, (), fold, between)
     return found
 
 
-def word_starts(texts: pa.Array, sizes: tuple[int, ...], fold: bool = True) -> tuple[Words, list[np.ndarray]]:
+def word_starts(texts: pa.Array, sizes: tuple[int, ...], fold: bool = True,
+                between: np.ndarray | None = None) -> tuple[Words, list[np.ndarray]]:
     """Words of every text, and per size the hashes of the words' first so many bytes (0 if not longer)."""
     data, offsets = buffers(texts)
-    start, end = word_spans(data, offsets)
+    start, end = word_spans(data, offsets, between)
     if fold:
         data = lowered()[data]
     hashes = np.zeros((len(sizes) + 1, len(start)), np.uint64)
@@ -129,10 +138,11 @@ def word_starts(texts: pa.Array, sizes: tuple[int, ...], fold: bool = True) -> t
     return Words(start, end, hashes[0], np.searchsorted(start, offsets)), list(hashes[1:])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all words; no word crosses from one text into the next."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~whitespace()[data]
+    inside[1:-1] = ~(whitespace() if between is None else between)[data]
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     cuts = offsets[1:-1]
     cuts = cuts[inside[cuts] & inside[cuts + 1]]
