@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import decontamination, packing, quality, toxicity
+from ledgerkit.llm import decontamination, ngram_join, packing, pii, quality, toxicity, url_filter
 from ledgerkit.llm.linear import remainder
 
 
@@ -44,3 +44,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, also with up to a fifth of its words replaced."""
     return decontamination.find_overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a digest of the certain ones."""
+    docs = table(spark, data_dir, "documents")
+    kinds = list(pii.PATTERNS)
+    order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
+    span = F.struct(order.alias("order"), "start", F.concat_ws(":", "kind", "start", "end").alias("span"))
+    listed = lambda name: F.array_join(F.transform(F.array_sort(name), lambda s: s["span"]), ",")
+    found = pii.find_spans(docs).groupBy("doc_id").agg(
+        *(F.count_if((F.col("kind") == k) & F.col("certain")).alias(f"n_{k}") for k in pii.BASE_PATTERNS),
+        F.collect_list(F.when(F.col("certain"), span)).alias("base"), F.collect_list(span).alias("every"))
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in pii.BASE_PATTERNS),
+        F.sha2(F.coalesce(listed("base"), F.lit("")), 256).alias("base_sha256"),
+        F.coalesce(listed("every"), F.lit("")).alias("spans"))
+
+
+# Hosts, beginnings of paths, and what becomes of pages there.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL rules, followed through redirects and canonical links, block."""
+    rules = spark.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in URL_RULES))))
+    return url_filter.judge_pages(table(spark, data_dir, "pages"), rules)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates."""
+    return ngram_join.group_documents(table(spark, data_dir, "documents"))
