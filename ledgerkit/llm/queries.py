@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import decontamination, ngram_join, packing, pii, quality, toxicity, url_filter
+from ledgerkit.llm import decontamination, ngram_join, packing, pii, quality, toxicity, url_filter, vector_search
 from ledgerkit.llm.linear import remainder
 
 
@@ -76,3 +76,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates."""
     return ngram_join.group_documents(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.best_matches(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
