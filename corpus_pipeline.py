@@ -7,9 +7,12 @@ at most one stage's work.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerkit.llm import quality
+from ledgerkit.llm import decontamination, ngram_join, packing, pii, quality
 from ledgerkit.llm.queries import table
 from ledgerkit.session import output_dir
 
@@ -19,8 +22,32 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return quality.keep_quality(docs, quality.fit_quality(docs, table(spark, data_dir, "labels")))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return ngram_join.one_of_each(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return decontamination.drop_contaminated(docs, table(spark, data_dir, "benchmark"))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind and ``n_chars`` brought up to date."""
+    return pii.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token sequences of all documents, one row a piece."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality", drop_low_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("decontamination", drop_benchmark_leaks),
+    ("personal data", mask_personal_data),
+    ("packing", pack_sequences),
 ]
 
 
@@ -28,7 +55,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; the result is that of the last stage."""
     folder = output_dir(spark, "corpus_pipeline")
     docs = table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/stage-{number}")
+        docs = spark.read.parquet(f"{folder}/stage-{number}")
     return docs
