@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import decontamination, ngram_join, packing, pii, quality, toxicity, url_filter, vector_search
+from ledgerkit.llm import decontamination, language_model, ngram_join, packing, pii, quality, toxicity, url_filter, vector_search
 from ledgerkit.llm.linear import remainder
 
 
@@ -82,3 +82,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = table(spark, data_dir, "embeddings")
     return vector_search.best_matches(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document; a seventh of the ids is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    held_out = remainder("doc_id", 7) == 2
+    return language_model.score_texts(docs, docs.filter(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
