@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import decontamination, language_model, ngram_join, packing, pii, quality, toxicity, url_filter, vector_search
+from ledgerkit.llm import decontamination, language_model, ngram_join, packing, pii, quality, repeats, toxicity, url_filter, vector_search
 from ledgerkit.llm.linear import remainder
 
 
@@ -90,3 +90,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 7) == 2
     return language_model.score_texts(docs, docs.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes and more that occur again."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
