@@ -23,7 +23,7 @@ def parse_short_date(c: str | Column, pivot: int = 70) -> Column:
     Two-digit years below ``pivot`` are 20yy, the rest 19yy.
     """
     text = F.btrim(col(c), F.lit(" "))
-    shaped = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$")
+    shaped = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z")
     yy = F.substring(text, 7, 2).cast("int")
     year = F.when(yy < pivot, yy + 2000).otherwise(yy + 1900)
     month = F.substring(text, 1, 2).cast("int")

@@ -36,5 +36,5 @@ def repair_mojibake(c: str | Column) -> Column:
     text = col(c)
     as_latin1 = F.translate(text, CP1252_CHARS, LATIN1_CHARS)
     single_byte = as_latin1.rlike("^[\\x{00}-\\x{FF}]*$")
-    decoded = F.try_validate_utf8(F.encode(as_latin1, "ISO-8859-1").cast("string"))
+    decoded = F.try_validate_utf8(F.encode(F.when(single_byte, as_latin1), "ISO-8859-1").cast("string"))
     return F.when(single_byte & decoded.isNotNull() & (decoded != text), decoded).otherwise(text)

@@ -41,13 +41,32 @@ def parse_salary(c: str | Column,
     stripped = F.regexp_replace(text, "(?i)euros", "")
     for needle in noise:
         stripped = F.replace(stripped, F.lit(needle), F.lit(""))
-    digits_ok = stripped.rlike(f"^[0-9]{{1,{max_digits}}}$")
+    digits_ok = stripped.rlike(rf"^[0-9]{{1,{max_digits}}}\z")
     out = F.when(lowered.isin(*[m.lower() for m in missing]), F.lit(None).cast(MONEY))
     for phrase, value in phrases.items():
         out = out.when(lowered == phrase.lower(), F.lit(value).cast(MONEY))
     return out.when(digits_ok, stripped.cast(MONEY)).otherwise(F.lit(None).cast(MONEY))
 
 
+def ratio_half_up(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """The quotient of two whole numbers as a decimal, rounded half up once.
+
+    Decimal division keeps few places, so rounding its result would round
+    twice. A denominator of 0 gives NULL.
+    """
+    top = (F.abs(numerator) * F.lit(2 * 10**places)).cast("decimal(38,0)")
+    bottom = (F.abs(denominator) * 2).cast("decimal(37,0)")
+    raised = (top + F.abs(denominator)).cast("decimal(38,0)")
+    whole = ((raised - raised % bottom).cast("decimal(38,0)") / bottom).cast("decimal(30,0)")
+    signed = F.when(F.signum(numerator) * F.signum(denominator) < 0, -whole).otherwise(whole)
+    return F.when(denominator != 0, (signed / 10**places).cast(f"decimal(38,{places})"))
+
+
+def mean_half_up(total: Column, count: Column) -> Column:
+    """Mean of money amounts from their sum and number, rounded half up to cents."""
+    return (ratio_half_up((total * 100).cast("decimal(30,0)"), count.cast("decimal(20,0)"), 0) / 100).cast(MONEY)
+
+
 def parse_price(c: str | Column) -> Column:
     """List price text such as ``$1,234.00`` to ``decimal(18,2)``; unreadable is NULL."""
     cleaned = F.trim(F.replace(F.replace(col(c), F.lit("$"), F.lit("")), F.lit(","), F.lit("")))

@@ -226,9 +226,12 @@ def ingest_payment_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries into a new version of the current fact table."""
-    path = output_dir(spark, "payments_current")
-    return upsert_payments(spark, Tables(spark, data_dir).payments(), None, path)
+    """Load the deliveries before a cut-off as the current fact table, then
+    merge the later ones into it as its next version."""
+    root, deliveries = output_dir(spark, "payments_current"), Tables(spark, data_dir).payments()
+    late = F.col("loaded_at") >= F.lit(star.APPEND_CUTOFF).cast("timestamp_ntz")
+    upsert_payments(spark, deliveries.filter(~late), None, f"{root}/version-1")
+    return upsert_payments(spark, deliveries.filter(late), f"{root}/version-1", f"{root}/version-2")
 
 
 def upsert_payments(spark: SparkSession, deliveries: DataFrame, current_path: str | None,
@@ -379,9 +382,10 @@ def derived_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary per professional group; detail and summary CSV folders are written."""
     employees = _employees(spark, data_dir)
-    summary = wf.group_summary(employees)
-    paths = wf.write_group_report(employees, summary, output_dir(spark, "group_report"))
-    return spark.read.schema(summary.schema).option("header", True).csv(paths["summary"])
+    root = output_dir(spark, "group_report")
+    summary = _write_and_read(wf.group_summary(employees), f"{root}/table")
+    wf.write_group_report(employees, summary, root)
+    return summary
 
 
 def impute_city_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,11 +438,12 @@ def api_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the recorded fetches, exported as CSV (with a failed-fetch
-    report beside them) and returned from the export."""
+    report beside them) and returned as they are."""
     lines = Tables(spark, data_dir).landing_lines()
-    records = landing.api_records(lines)
-    paths = landing.export_records(records, landing.failed_fetches(lines), output_dir(spark, "api_export"))
-    return spark.read.schema(records.schema).option("header", True).csv(paths["records"])
+    root = output_dir(spark, "api_export")
+    records = _write_and_read(landing.api_records(lines), f"{root}/table")
+    landing.export_records(records, landing.failed_fetches(lines), root)
+    return records
 
 
 # --------------------------------------------------------------------------
@@ -468,8 +473,8 @@ def payments_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
     status = star.guarded_append(fact, batch, t.cards(), t.merchants(), t.cardholders())
     root = output_dir(spark, "guarded_append")
     written = _write_and_read(status, f"{root}/status")
-    inserted = batch.join(written.filter(F.col("status") == "inserted").select("id", "loaded_at"),
-                          ["id", "loaded_at"], "left_semi")
+    inserted = star.first_deliveries(batch).join(
+        written.filter(F.col("status") == "inserted").select("id"), "id", "left_semi")
     fact.unionByName(inserted).write.mode("errorifexists").parquet(f"{root}/payments")
     return written
 

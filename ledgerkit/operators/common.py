@@ -35,7 +35,7 @@ def cumulative_share(totals: DataFrame, value: str, key: str, name: str = "cum_p
     order = [F.desc_nulls_last(value), F.asc(key)]
     running = F.sum(value).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum(value).over(Window.partitionBy())
-    return totals.withColumn(name, F.round(F.lit(100) * running / total, digits).cast("double"))
+    return totals.withColumn(name, F.round(F.try_divide(F.lit(100) * running, total), digits).cast("double"))
 
 
 def sort_by_category(df: DataFrame, col: str, labels: Sequence[str], *then: Column | str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.session import cut_lineage
+
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column | object]) -> DataFrame:
@@ -68,10 +68,8 @@ def write_new_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame
     """Write ``df`` as a new table version at ``path`` (which must not exist)
     and return it read back.
 
-    ``df`` may have been computed from the previous version, so it is first
-    materialised in the shared checkpoint folder; the new version then no
-    longer depends on the old files.
+    ``df`` may be computed from the previous version: that one is only read,
+    and the result no longer depends on it.
     """
-    fixed = cut_lineage(df)
-    fixed.write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)

@@ -90,7 +90,7 @@ def null_profile(df: DataFrame) -> DataFrame:
                  *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     long = one.unpivot(["_rows"], cols, "column_name", "n_null")
     return (long.select("column_name", F.col("n_null").cast("bigint"),
-                        (F.lit(100.0) * F.col("n_null") / F.col("_rows")).alias("pct_null"))
+                        F.try_divide(F.lit(100.0) * F.col("n_null"), F.col("_rows")).alias("pct_null"))
             .orderBy(F.desc("n_null"), "column_name"))
 
 

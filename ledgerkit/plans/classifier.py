@@ -59,7 +59,7 @@ def decline_features(current: DataFrame, merchants: DataFrame, cards: DataFrame)
     return numeric.fillna(-1.0, subset=NUMERIC)
 
 
-def decline_pipeline(max_iter: int = 10, max_depth: int = 5, seed: int = 42) -> Pipeline:
+def decline_pipeline(max_iter: int = 10, max_depth: int = 5, seed: int = 42, max_bins: int = 64) -> Pipeline:
     """Indexers, assembler, boosted trees, then Platt scaling: a logistic
     regression on the trees' margin, so the probabilities are calibrated to
     the training decline rate whatever the number of trees."""
@@ -67,7 +67,7 @@ def decline_pipeline(max_iter: int = 10, max_depth: int = 5, seed: int = 42) ->
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL],
                                 outputCol="features", handleInvalid="keep")
     gbt = (GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                         maxBins=64, seed=seed, predictionCol="gbt_prediction")
+                         maxBins=max_bins, seed=seed, predictionCol="gbt_prediction")
            .setRawPredictionCol("gbt_raw").setProbabilityCol("gbt_probability"))
     margin = VectorSlicer(inputCol="gbt_raw", outputCol="margin", indices=[1])
     platt = LogisticRegression(labelCol="label", featuresCol="margin", maxIter=50)
@@ -80,7 +80,9 @@ def _labelled(features: DataFrame) -> DataFrame:
 
 def train_decline_model(features: DataFrame, cutoff: dt.date = CUTOFF, **params) -> PipelineModel:
     train = _labelled(features).filter(F.col("timestamp") < F.lit(cutoff))
-    return decline_pipeline(**params).fit(train)
+    # Trees need a bin for every category, and one for those not seen in training.
+    most = train.agg(F.greatest(*[F.count_distinct(c) for c in CATEGORICAL])).first()[0]
+    return decline_pipeline(max_bins=max(64, most + 1), **params).fit(train)
 
 
 def score_declines(model: PipelineModel, features: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.policy import policy_failures
+from ledgerkit.sources.files import write_csv
 from ledgerkit.sources.landing import in_folder
 
 FETCH_SCHEMA = ("url string, params struct<resource_id: string, `limit`: int, `offset`: int>, "
@@ -93,8 +94,8 @@ def records_from_pages(pages: DataFrame) -> DataFrame:
 def export_records(records: DataFrame, failures: DataFrame, root: str) -> dict[str, str]:
     """Write the records as one headered CSV folder and the failed fetches beside it."""
     paths = {"records": f"{root}/records", "failed_fetches": f"{root}/failed_fetches"}
-    records.write.mode("errorifexists").option("header", True).csv(paths["records"])
-    failures.write.mode("errorifexists").option("header", True).csv(paths["failed_fetches"])
+    write_csv(records, paths["records"])
+    write_csv(failures, paths["failed_fetches"])
     return paths
 
 

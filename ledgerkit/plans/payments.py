@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import month_start, parse_short_date
+from ledgerkit.functions.money import mean_half_up
 from ledgerkit.functions.text import normalize_label
 from ledgerkit.operators import stats
 from ledgerkit.operators.relational import rank_rows, top_k
@@ -196,7 +197,7 @@ def best_average_seller(current: DataFrame, merchants: DataFrame) -> DataFrame:
                .agg(F.sum("s").alias("s"), F.sum("k").alias("k"))
                .filter(F.col("k") > 0)
                .select("company_name",
-                       F.round(F.col("s") / F.col("k"), 2).cast(MONEY).alias("avg_amount")))
+                       mean_half_up(F.col("s"), F.col("k")).alias("avg_amount")))
     return top_k(by_name, [F.desc("avg_amount"), F.asc_nulls_last("company_name")], 1, name=None)
 
 
@@ -222,8 +223,8 @@ WHERE business_id IN (SELECT company_id FROM merchants WHERE lower(country) = 'g
 
 def above_average_sellers(current: DataFrame, merchants: DataFrame) -> DataFrame:
     """Merchants with at least one payment above the overall mean amount."""
-    mean = current.agg(F.avg("amount")).scalar()
-    sellers = (current.filter(F.col("amount") > mean)
+    overall = current.agg(F.struct(F.sum("amount").alias("s"), F.count("amount").alias("k"))).scalar()
+    sellers = (current.filter(F.col("amount") * overall["k"] > overall["s"])
                .select(F.col("business_id").alias("company_id")).distinct())
     return merchants.join(sellers, "company_id", "left_semi").select("company_id", "company_name")
 
@@ -313,7 +314,7 @@ def average_by_account(payments: DataFrame, merchants: DataFrame, cards: DataFra
                 .groupBy("business_id", "iban").agg(F.sum("s").alias("s"), F.sum("k").alias("k")))
     return (per_iban.join(chosen.withColumnRenamed("company_id", "business_id"), "business_id")
             .select(F.col("business_id").alias("company_id"), "company_name", "iban",
-                    F.round(F.try_divide(F.col("s"), F.col("k")), 2).cast(MONEY).alias("avg_amount"))
+                    mean_half_up(F.col("s"), F.col("k")).alias("avg_amount"))
             .orderBy(F.desc_nulls_last("avg_amount"), "company_id", "iban"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import month_start
-from ledgerkit.functions.money import parse_price
+from ledgerkit.functions.money import mean_half_up, parse_price, ratio_half_up
 from ledgerkit.functions.tokens import split_list
 from ledgerkit.operators import stats
 from ledgerkit.operators.relational import rank_rows, top_k
@@ -92,7 +92,7 @@ def country_concentration(current: DataFrame, merchants: DataFrame) -> DataFrame
     running = F.sum("revenue").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum("revenue").over(Window.partitionBy())
     return ranked.select("country", "revenue", "rank",
-                         F.round(F.lit(100) * running / total, 2).cast("double").alias("cum_pct"))
+                         ratio_half_up((running * 10_000).cast("decimal(34,0)"), (total * 100).cast("decimal(30,0)")).cast("double").alias("cum_pct"))
 
 
 COUNTRY_CONCENTRATION_SQL = f"""WITH {current_payments_cte("business_id", "amount")},
@@ -225,10 +225,13 @@ def product_acquisition(current: DataFrame, products: DataFrame) -> DataFrame:
     bridge = (product_bridge(current, ["user_id", "timestamp", "amount"])
               .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
     flagged = bridge.join(_first_payment_ids(current), "id", "left")
-    totals = flagged.groupBy("product_id").agg(
+    # One row per product and buyer first: two distinct counts at once would copy every row.
+    per_buyer = flagged.groupBy("product_id", "user_id").agg(
+        F.sum("amount").alias("amount"), F.coalesce(F.bool_or("is_first"), F.lit(False)).alias("is_first"))
+    totals = per_buyer.groupBy("product_id").agg(
         F.sum("amount").cast(MONEY_SUM).alias("revenue"),
-        F.count_distinct("user_id").alias("buyers"),
-        F.count_distinct(F.when(F.col("is_first"), F.col("user_id"))).alias("new_users"))
+        F.count("user_id").alias("buyers"),
+        F.count_if(F.col("is_first") & F.col("user_id").isNotNull()).alias("new_users"))
     monthly = (bridge.filter(F.col("timestamp").isNotNull())
                .groupBy("product_id", month_start("timestamp").alias("month"))
                .agg(F.sum("amount").alias("s"))
@@ -260,7 +263,7 @@ FROM t LEFT JOIN m USING (product_id)"""
 def product_typology(acquisition: DataFrame) -> DataFrame:
     """Quadrant label per product against the mean revenue and mean new users
     (each rounded to 2 places); high means strictly above."""
-    rev_mean = acquisition.agg(F.round(F.avg("revenue"), 2)).scalar()
+    rev_mean = acquisition.agg(mean_half_up(F.sum("revenue"), F.count("revenue"))).scalar()
     new_mean = acquisition.agg(F.round(F.avg(F.coalesce("new_users", F.lit(0))), 2)).scalar()
     hi_rev = F.coalesce(F.col("revenue") > rev_mean, F.lit(False))
     hi_new = F.coalesce(F.col("new_users"), F.lit(0)) > new_mean
@@ -403,7 +406,7 @@ def hour_band_activity(current: DataFrame) -> DataFrame:
             .select("year", F.explode(F.array(*[F.lit(x) for x in labels])).alias("hour_band")))
     return (grid.join(counts, ["year", "hour_band"], "left")
             .select("year", "hour_band", F.coalesce("n_payments", F.lit(0)).cast("bigint").alias("n_payments"),
-                    "revenue"))
+                    F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue")))
 
 
 HOUR_BAND_ACTIVITY_SQL = f"""WITH {current_payments_cte("timestamp", "amount")},
@@ -414,5 +417,6 @@ c AS (SELECT CAST(year(timestamp) AS INTEGER) AS year,
       FROM current_payments WHERE timestamp IS NOT NULL GROUP BY ALL),
 g AS (SELECT y.year, b.hour_band FROM (SELECT DISTINCT year FROM c) y,
              (VALUES {", ".join(f"('{b}')" for b, _, _ in HOUR_BANDS)}) b(hour_band))
-SELECT g.year, g.hour_band, coalesce(c.n_payments, 0) AS n_payments, c.revenue
+SELECT g.year, g.hour_band, coalesce(c.n_payments, 0) AS n_payments,
+       CAST(coalesce(c.revenue, 0) AS DECIMAL(28,2)) AS revenue
 FROM g LEFT JOIN c USING (year, hour_band)"""

@@ -27,7 +27,8 @@ from ledgerkit.functions.encoding import repair_mojibake
 from ledgerkit.functions.money import MONEY, parse_salary
 from ledgerkit.operators import profile, reshape, stats
 from ledgerkit.operators.common import check_consistency
-from ledgerkit.operators.relational import rank_rows
+from ledgerkit.operators.relational import global_rank
+from ledgerkit.sources.files import write_csv
 from ledgerkit.sources.landing import documents
 from ledgerkit.sources.tables import SURVEY_DATA_COLUMNS
 
@@ -173,7 +174,8 @@ def job_title_counts(survey: DataFrame) -> DataFrame:
     """Frequency of each exact job-title spelling, most frequent first."""
     counts = (survey.filter(F.col("carrec").isNotNull())
               .groupBy("carrec").agg(F.count(F.lit(1)).alias("n")))
-    return rank_rows(counts, [F.desc("n"), F.asc("carrec")]).orderBy("rank")
+    return global_rank(counts, [F.desc("n"), F.asc("carrec")]).select(
+        "carrec", "n", F.col("rank").cast("int").alias("rank")).orderBy("rank")
 
 
 # --------------------------------------------------------------------------
@@ -263,7 +265,7 @@ def long_form_stats(employees: DataFrame) -> DataFrame:
 def derived_indices(employees: DataFrame, city_context: DataFrame) -> DataFrame:
     """Salary per household member, mileage per degree, salary against the city's cost index."""
     # The context table is fixed reference data with one row per city.
-    cities = F.broadcast(city_context.select("ciutat", "cost_vida_index"))
+    cities = city_context.select("ciutat", "cost_vida_index")
     rows = with_salary(employees).join(cities, "ciutat", "left")
     salary = F.col("salary").cast("double")
     members = (F.coalesce(F.col("nombre_fills"), F.lit(0)) + 1).cast("double")
@@ -367,7 +369,7 @@ def salary_increment(employees: DataFrame, city_context: DataFrame, rates: DataF
     def rate(section: str, band: Column) -> Column:
         return F.try_element_at(lookup, F.concat(F.lit(section + sep), band))
 
-    cities = F.broadcast(city_context.select("ciutat", F.col("cost_vida_index").alias("cost")))
+    cities = city_context.select("ciutat", F.col("cost_vida_index").alias("cost"))
     rows = employees.join(cities, "ciutat", "left")
     terciles = stats.exact_quantiles(rows.filter(F.col("cost").isNotNull()), [], "cost",
                                      {"t1": 1 / 3, "t2": 2 / 3})
@@ -418,8 +420,9 @@ def write_group_report(employees: DataFrame, summary: DataFrame, root: str,
     """
     paths = {"detail": f"{root}/detail", "summary": f"{root}/summary"}
     (employees.withColumn("group_folder", F.col(key))
-     .write.mode("errorifexists").partitionBy("group_folder").option("header", True).csv(paths["detail"]))
-    summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(paths["summary"])
+     .write.mode("errorifexists").partitionBy("group_folder").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths["detail"]))
+    write_csv(summary.coalesce(1), paths["summary"])
     return paths
 
 
@@ -434,7 +437,7 @@ def canonical_cities(df: DataFrame, city_context: DataFrame) -> DataFrame:
     keys = (city_context.select("ciutat", fold_key("ciutat").alias("_ck"))
             .groupBy("_ck").agg(F.count(F.lit(1)).alias("_n"), F.min("ciutat").alias("_canon"))
             .filter(F.col("_n") == 1).select("_ck", "_canon"))
-    joined = df.withColumn("_ck", fold_key("ciutat")).join(F.broadcast(keys), "_ck", "left")
+    joined = df.withColumn("_ck", fold_key("ciutat")).join(keys, "_ck", "left")
     return joined.withColumn("ciutat", F.coalesce("_canon", "ciutat")).drop("_ck", "_canon")
 
 

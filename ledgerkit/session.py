@@ -81,14 +81,16 @@ def ship_by_value(module_name: str) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir``. When the
-    session does not name one, the session's warehouse folder is used instead,
-    so written tables and checkpoints land where managed tables would.
+    This is the folder the cluster names in ``spark.checkpoint.dir``. A local
+    session may leave it out and then uses its warehouse folder; on a cluster
+    that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir() if hasattr(
             spark.sparkContext, "getCheckpointDir") else None
+    if not path and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_ledgerkit"

@@ -78,7 +78,8 @@ def _flatten(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """Write a headered CSV folder (by default only where nothing exists yet)."""
-    _flatten(df).write.mode(mode).option("header", True).option("sep", sep).option("escape", '"').csv(path)
+    (_flatten(df).write.mode(mode).option("header", True).option("sep", sep).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -86,5 +87,6 @@ def write_csv_by_group(df: DataFrame, key: str, path: str, folder_column: str =
     """One CSV folder per distinct ``key`` (the key stays in the files), written
     in a single pass; NULL keys go to Spark's default partition folder."""
     (_flatten(df).withColumn(folder_column, F.col(key)).write.mode("errorifexists")
-     .partitionBy(folder_column).option("header", True).option("escape", '"').csv(path))
+     .partitionBy(folder_column).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

@@ -20,7 +20,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    return raw.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")) \
+    return raw.select("file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line")) \
               .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                       F.regexp_replace("line", "\r$", "").alias("line"))
 

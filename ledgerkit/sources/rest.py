@@ -80,19 +80,24 @@ class RestPagesReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
 
-    def _total(self) -> int:
+    def _first_page(self) -> tuple[int, int]:
+        """The number of records in all, and how many the server puts on a page."""
+        limit = int(self.options.get("limit", 100))
         if "total" in self.options:
-            return int(self.options["total"])
-        status, body = fetch_page(self.options, 0)
-        try:
-            return int(json.loads(body)["result"]["total"]) if status == 200 else 1
-        except (ValueError, KeyError, TypeError):
-            return 1
+            return int(self.options["total"]), limit
+        for _ in range(int(self.options.get("attempts", 3))):
+            status, body = fetch_page(self.options, 0)
+            try:
+                result = json.loads(body)["result"]
+                if status == 200:
+                    return int(result["total"]), min(limit, len(result.get("records") or []) or limit)
+            except (ValueError, KeyError, TypeError):
+                continue
+        raise RuntimeError(f"the number of records is unknown: the first page failed (last status {status})")
 
     def partitions(self):
-        limit = int(self.options.get("limit", 100))
-        total = max(self._total(), 1)
-        return [PagePartition(offset) for offset in range(0, total, limit)]
+        total, size = self._first_page()
+        return [PagePartition(offset) for offset in range(0, max(total, 1), size)]
 
     def read(self, partition: PagePartition):
         status, body = fetch_page(self.options, partition.offset)
