@@ -26,8 +26,8 @@ DEPTH = 3
 CONTEXT_BITS = 13
 COUNT_BITS = 20
 END = 10
-# The most frequent words are looked up where the text is; all others by a join.
-FREQUENT = 200_000
+# Words that make up at least one in 2**FREQUENT_BITS of all are looked up where the text is, others by a join.
+FREQUENT_BITS = 18
 
 
 def byte_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,7 @@ def weigh(gram: np.ndarray, count: np.ndarray) -> Tree:
         place = np.cumsum(keep) - 1
         mine = keep[at] if len(at) else np.zeros(0, bool)
         table = np.bincount(place[at[mine]] * 256 + (gram[mine] & 255), count[mine], int(keep.sum()) * 256).reshape(-1, 256)
-        pairs = [table.reshape(len(table), 1 << level, 2, -1).sum(3) for level in range(8)]
+        pairs = [table.reshape(len(table), 1 << level, 2, 128 >> level).sum(3) for level in range(8)]
         zero, one = (np.concatenate([p[:, :, bit] for p in pairs], 1) for bit in (0, 1))
         contexts.append(known[keep])
         ones.append((one + 0.5) / (zero + one + 1))
@@ -165,7 +165,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         [words(texts).hash, np.zeros(len(texts), np.uint64)]).view(np.int64)))
     size = vocabulary.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, distinct = size["n"] or 0, size["v"]
-    top = vocabulary.orderBy(F.desc("n"), "number").limit(FREQUENT).toPandas().sort_values("number")
+    top = vocabulary.filter(F.col("n") >= total / (1 << FREQUENT_BITS)).toPandas().sort_values("number")
     sent = docs.sparkSession.sparkContext.broadcast((tree, top["number"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

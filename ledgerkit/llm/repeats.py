@@ -22,7 +22,7 @@ from ledgerkit.llm.text import buffers, inverses, mix, per_text, prefix_sums, sl
 from ledgerkit.session import cut_lineage
 
 LENGTH = 400
-ANCHOR = 200
+ANCHOR = 320
 BITMAP_BITS = 27
 PART_BYTES = 32 << 20
 
