@@ -123,10 +123,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         again[order[1:][same]] = again[order[:-1][same]] = True
         ends = np.cumsum([len(h) // 8 for h in own])
         flags = [np.packbits(f).tobytes() if f.any() else None for f in np.split(again, ends[:-1])]
-        return pa.table({"doc_id": group.column("doc_id"), "part": group.column("part"), "flags": pa.array(flags, pa.binary())})
+        found = pa.table({"doc_id": group.column("doc_id"), "part": group.column("part"), "flags": pa.array(flags, pa.binary())})
+        return found.filter(found.column("flags").is_valid())
 
     flags = (single.mapInArrow(emit, "part long, doc_id long, hashes binary").groupBy("part")
-             .applyInArrow(match, "doc_id long, part long, flags binary").filter("flags is not null")
+             .applyInArrow(match, "doc_id long, part long, flags binary")
              .groupBy("doc_id").agg(F.collect_list(F.struct("part", "flags")).alias("flags")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
