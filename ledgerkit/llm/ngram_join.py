@@ -32,8 +32,12 @@ FRAGMENTS = 48
 # Fragments in which overlaps are counted, as a power of two.
 PARTS = 3
 COMMON = 100_000
-SKETCH = 32
-SKETCH_LEAST = 11
+# Bytes of the two halves of a sketch, and how many of the first similar sets share at least.
+LEAST, PARITY = 32, 128
+LEAST_EQUAL = 11
+# Pairs compared at once.
+PAIRS = 1 << 17
+BITMAP_BITS = 26
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,11 +55,32 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def sketches(hashes: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """A byte for each of 32 fragments of another order; similar sets agree on most of them."""
+    """What tells most dissimilar sets apart, ``LEAST + PARITY`` bytes a set.
+
+    First a byte for each of 32 fragments of another order; similar sets agree
+    on most of them. Then a bit for each of 1024 fragments, whether it holds an
+    odd number of shingles: two sets differ in at least as many shingles as bits.
+    """
     again = mix(hashes ^ np.uint64(0x5851F42D4C957F2D))
-    least = np.full(texts * SKETCH, ~np.uint64(0))
-    np.minimum.at(least, text * SKETCH + (again >> np.uint64(59)).astype(np.int64), again << np.uint64(5))
-    return (least >> np.uint64(8)).astype(np.uint8).reshape(texts, SKETCH)
+    least = np.full(texts * LEAST, ~np.uint64(0))
+    np.minimum.at(least, text * LEAST + (again >> np.uint64(59)).astype(np.int64), again << np.uint64(5))
+    slot = text * (8 * PARITY) + (again & np.uint64(8 * PARITY - 1)).astype(np.int64)
+    odd = np.bincount(slot, minlength=texts * 8 * PARITY) & 1
+    return np.hstack([(least >> np.uint64(8)).astype(np.uint8).reshape(texts, LEAST),
+                      np.packbits(odd.astype(np.uint8)).reshape(texts, PARITY)])
+
+
+def may_be_similar(n: np.ndarray, sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` can be similar enough, going by size and sketch."""
+    small, large = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
+    fits = np.flatnonzero(100 * small >= PERCENT * large)
+    parity = np.ascontiguousarray(sketch[:, LEAST:]).view(np.uint64)
+    differ = np.bitwise_count(parity[a[fits]] ^ parity[b[fits]]).sum(1, dtype=np.int64)
+    fits = fits[(100 + PERCENT) * differ <= (100 - PERCENT) * (small + large)[fits]]
+    fits = fits[(sketch[a[fits], :LEAST] == sketch[b[fits], :LEAST]).sum(1) >= LEAST_EQUAL]
+    found = np.zeros(len(a), bool)
+    found[fits] = True
+    return found
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -74,19 +99,13 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def signatures(docs: DataFrame, common: np.ndarray, few: int | None = None) -> DataFrame:
-    """What a set can agree on with similar ones: ``signature``, ``key``, ``n`` (set size), ``sketch``.
-
-    With ``few``, only so many signatures a set, chosen alike for all sets.
-    """
+def describe_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n`` (set size), ``key``, ``sketch`` and ``signatures``, of which similar sets share at least one."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, first, keys = shingle_sets(batch.column("text"))
-        _, once = np.unique(keys, return_index=True)
         size = np.diff(first)
         text = np.repeat(np.arange(len(size)), size)
-        wanted = np.zeros(len(size), bool)
-        wanted[once] = True
-        wanted &= size >= 4
+        wanted = size >= 4
         owners, found = [], []
         # Short sets: the first shingles in the order, as many as a similar set cannot avoid.
         short = np.flatnonzero((wanted & (size < SHORT))[text])
@@ -113,57 +132,83 @@ def signatures(docs: DataFrame, common: np.ndarray, few: int | None = None) -> D
                 owners.append(whole // FRAGMENTS)
                 found.append(mix(total + mix((whole % FRAGMENTS + bits[whole // FRAGMENTS] * 64).astype(np.uint64))))
         owner, signature = np.concatenate(owners), np.concatenate(found)
-        if few:
-            order = np.lexsort((signature, owner))
-            owner, signature = owner[order], signature[order]
-            head = np.arange(len(owner)) - np.searchsorted(owner, owner) < few
-            owner, signature = owner[head], signature[head]
-        sketch = sketches(hashes, text, len(size))[owner]
-        binary = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH), len(owner), [None, pa.py_buffer(sketch.tobytes())])
-        return per_text(batch, signature=signature.view(np.int64), key=keys[owner].view(np.int64),
-                        n=size[owner].astype(np.int32), sketch=binary.cast(pa.binary()))
+        order = np.lexsort((signature, owner))
+        sketch = sketches(hashes, text, len(size))
+        return per_text(batch, doc_id=batch.column("doc_id"), n=size.astype(np.int32), key=keys.view(np.int64), sketch=_binary(sketch),
+                        signatures=lists(signature[order].view(np.int64), np.searchsorted(owner[order], np.arange(len(size) + 1))))
+
+    return docs.mapInArrow(over_slices(run), "doc_id long, n int, key long, sketch binary, signatures array<long>")
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
 
-    return docs.select("text").mapInArrow(over_slices(run), "signature long, key long, n int, sketch binary")
+
+def shared_signatures(sets: DataFrame, few: int | None = None) -> DataFrame:
+    """A row for every signature that sets of several components have: ``signature``, ``key``, ``component``, ``n``, ``sketch``.
+
+    With ``few``, only the first so many of a set, which are chosen alike for all sets.
+    """
+    several = (sets.select("component", F.explode("signatures").alias("signature")).groupBy("signature")
+               .agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most"))
+    bitmap = hash_bitmap(several, "signature", BITMAP_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("signatures")
+            signature = column.flatten().to_numpy()
+            own = np.repeat(np.arange(batch.num_rows), column.value_lengths().to_numpy())
+            kept = may_contain(bitmap.value, signature.view(np.uint64))
+            signature, own = signature[kept], own[kept]
+            if few:
+                head = np.arange(len(own)) - np.searchsorted(own, own) < few
+                signature, own = signature[head], own[head]
+            if len(own):
+                rows = batch.select(["key", "component", "n", "sketch"]).take(pa.array(own))
+                yield pa.RecordBatch.from_arrays([pa.array(signature), *rows.columns], names=["signature", *rows.schema.names])
+
+    return sets.mapInArrow(run, "signature long, key long, component long, n int, sketch binary")
 
 
 def likely_pairs(rows: DataFrame, star: bool) -> DataFrame:
-    """Pairs of nodes that share a signature and may be similar by size and sketch.
+    """Pairs of sets that share a signature, have different components and may be similar.
 
-    With ``star``, each node is paired with one other per signature only, else
-    with all that have another ``component``.
+    With ``star``, each set is paired with one other per signature only.
     """
-    def alike(n: np.ndarray, sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        small, large = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
-        fits = 100 * small >= PERCENT * large
-        fits[fits] = (sketch[a[fits]] == sketch[b[fits]]).sum(1) >= SKETCH_LEAST
-        return fits
+    def partners(signature: np.ndarray, component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        first = np.searchsorted(signature, signature)
+        if star:
+            a = np.flatnonzero(component != component[first])
+            yield a, first[a]
+            return
+        # Rows of a component are neighbours: each row meets all that follow its component.
+        edge = np.append((signature[1:] != signature[:-1]) | (component[1:] != component[:-1]), True)
+        after = np.flatnonzero(edge)[np.cumsum(edge) - edge] + 1
+        count = np.searchsorted(signature, signature, "right") - after
+        total = np.concatenate([[0], np.cumsum(count)])
+        for low in range(0, int(total[-1]), PAIRS):
+            pair = np.arange(low, min(low + PAIRS, int(total[-1])))
+            a = np.searchsorted(total, pair, "right") - 1
+            yield a, after[a] + pair - total[a]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches):
-            signature, key, n, group = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("signature", "key", "n", "component"))
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-            first = np.searchsorted(signature, signature)
-            pairs = []
-            if star:
-                a = np.flatnonzero((key != key[first]))
-                pairs.append((a, first[a]))
-            else:
-                a, step = np.arange(len(key)), 0
-                while len(a):
-                    step += 1
-                    a = a[a + step < len(key)]
-                    a = a[signature[a] == signature[a + step]]
-                    apart = a[group[a] != group[a + step]]
-                    if len(apart):
-                        pairs.append((apart, apart + step))
-            for a, b in pairs:
-                fits = alike(n, sketch, a, b)
+            signature, key, n, component = (batch.column(c).to_numpy() for c in ("signature", "key", "n", "component"))
+            n = n.astype(np.int64)
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, LEAST + PARITY)
+            found = []
+            for a, b in partners(signature, component):
+                fits = may_be_similar(n, sketch, a, b)
                 a, b = a[fits], b[fits]
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                        np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), n[a].astype(np.int64) + n[b])], names=["a", "b", "n"])
-
-    return (rows.repartition("signature").sortWithinPartitions("signature", F.xxhash64("signature", "key"))
+                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), n[a] + n[b]]))
+            pairs = np.hstack(found) if found else np.zeros((3, 0))
+            if pairs.size:
+                pairs = np.unique(pairs, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "n"])
+
+    among = F.xxhash64("signature", "key") if star else F.col("component")
+    return (rows.repartition("signature").sortWithinPartitions("signature", among)
             .mapInArrow(run, "a long, b long, n long").distinct())
 
 
@@ -230,22 +275,16 @@ def group_documents(docs: DataFrame) -> DataFrame:
     and no links.
     """
     texts = docs.select("doc_id", "text")
-
-    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, first, keys = shingle_sets(batch.column("text"))
-        return per_text(batch, doc_id=batch.column("doc_id"), n_shingles=np.diff(first), key=keys.view(np.int64))
-
-    nodes = texts.mapInArrow(over_slices(describe), "doc_id long, n_shingles long, key long")
-    common = common_shingles(texts)
-    near = signatures(texts, common, few=6).withColumn("component", F.col("key"))
+    described = cut_lineage(describe_sets(texts, common_shingles(texts)))
+    sets = cut_lineage(described.filter(F.size("signatures") > 0).drop("doc_id").dropDuplicates(["key"]))
+    near = shared_signatures(sets.withColumn("component", F.col("key")), few=6)
     links = cut_lineage(linked(texts, likely_pairs(near, star=True)))
     groups = cut_lineage(connected_components(links, "a", "b"))
-    known = signatures(texts, common).join(groups.withColumnRenamed("node", "key"), "key", "left")
-    far = likely_pairs(known.withColumn("component", F.coalesce("component", "key")), star=False)
-    links = links.union(linked(texts, far))
+    known = sets.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    links = links.union(linked(texts, likely_pairs(shared_signatures(known), star=False)))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
-    placed = cut_lineage(nodes.join(groups, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "key").alias("component")))
+    placed = cut_lineage(described.join(groups, "key", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "key").alias("component")))
     smallest = placed.filter("n_shingles > 0").groupBy("component").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("n")).filter("n > 1")
     return placed.join(smallest, "component", "left").select(
