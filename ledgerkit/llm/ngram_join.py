@@ -70,17 +70,16 @@ def sketches(hashes: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
                       np.packbits(odd.astype(np.uint8)).reshape(texts, PARITY)])
 
 
-def may_be_similar(n: np.ndarray, sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets ``a`` and ``b`` can be similar enough, going by size and sketch."""
+def similar_so_far(n: np.ndarray, sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of sets can be similar enough, going by size and sketch, and in how many bits they differ."""
     small, large = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
     fits = np.flatnonzero(100 * small >= PERCENT * large)
     parity = np.ascontiguousarray(sketch[:, LEAST:]).view(np.uint64)
     differ = np.bitwise_count(parity[a[fits]] ^ parity[b[fits]]).sum(1, dtype=np.int64)
-    fits = fits[(100 + PERCENT) * differ <= (100 - PERCENT) * (small + large)[fits]]
-    fits = fits[(sketch[a[fits], :LEAST] == sketch[b[fits], :LEAST]).sum(1) >= LEAST_EQUAL]
-    found = np.zeros(len(a), bool)
-    found[fits] = True
-    return found
+    few = (100 + PERCENT) * differ <= (100 - PERCENT) * (small + large)[fits]
+    fits, differ = fits[few], differ[few]
+    alike = (sketch[a[fits], :LEAST] == sketch[b[fits], :LEAST]).sum(1) >= LEAST_EQUAL
+    return fits[alike], differ[alike]
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -172,7 +171,9 @@ def shared_signatures(sets: DataFrame, few: int | None = None) -> DataFrame:
 
 
 def likely_pairs(rows: DataFrame, star: bool) -> DataFrame:
-    """Pairs of sets that share a signature, have different components and may be similar.
+    """Pairs of sets that share a signature, have different components (``ca``, ``cb``) and may be similar.
+
+    ``n`` is the sum of both sizes, ``differ`` is lower for sets that are more alike.
 
     With ``star``, each set is paired with one other per signature only.
     """
@@ -199,17 +200,32 @@ def likely_pairs(rows: DataFrame, star: bool) -> DataFrame:
             sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, LEAST + PARITY)
             found = []
             for a, b in partners(signature, component):
-                fits = may_be_similar(n, sketch, a, b)
+                fits, differ = similar_so_far(n, sketch, a, b)
                 a, b = a[fits], b[fits]
-                found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), n[a] + n[b]]))
-            pairs = np.hstack(found) if found else np.zeros((3, 0))
+                a, b = np.where(key[a] < key[b], a, b), np.where(key[a] < key[b], b, a)
+                found.append(np.stack([key[a], key[b], n[a] + n[b], differ, component[a], component[b]]))
+            pairs = np.hstack(found) if found else np.zeros((6, 0))
             if pairs.size:
                 pairs = np.unique(pairs, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "n", "differ", "ca", "cb"])
 
     among = F.xxhash64("signature", "key") if star else F.col("component")
     return (rows.repartition("signature").sortWithinPartitions("signature", among)
-            .mapInArrow(run, "a long, b long, n long").distinct())
+            .mapInArrow(run, "a long, b long, n long, differ long, ca long, cb long").distinct())
+
+
+def most_alike(pairs: DataFrame) -> DataFrame:
+    """For every component, its pair with the least difference."""
+    pair = F.struct((F.col("differ") / F.col("n")).alias("share"), "a", "b", "n").alias("pair")
+    return (pairs.select(F.explode(F.array("ca", "cb")).alias("component"), pair)
+            .groupBy("component").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b", "pair.n").distinct())
+
+
+def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose sets ``groups`` (``node``, ``component``) does not bring together."""
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"now_{end}")), end, "left")
+    return pairs.filter(F.coalesce("now_a", "a") != F.coalesce("now_b", "b"))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +259,7 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     Only sets that occur in a pair leave their task, one row a fragment; each
     fragment's overlap is counted by itself.
     """
-    pairs = cut_lineage(pairs)
+    pairs = cut_lineage(pairs.select("a", "b", "n"))
     bitmap = hash_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -281,7 +297,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
     links = cut_lineage(linked(texts, likely_pairs(near, star=True)))
     groups = cut_lineage(connected_components(links, "a", "b"))
     known = sets.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    links = links.union(linked(texts, likely_pairs(shared_signatures(known), star=False)))
+    # One link is enough to join two components, so the most alike sets are compared before all others.
+    pairs = cut_lineage(likely_pairs(shared_signatures(known), star=False))
+    links = cut_lineage(links.union(linked(texts, most_alike(pairs))))
+    groups = cut_lineage(connected_components(links, "a", "b"))
+    links = links.union(linked(texts, still_apart(pairs, groups)))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
     placed = cut_lineage(described.join(groups, "key", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "key").alias("component")))
