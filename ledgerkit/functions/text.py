@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,15 @@ def remove_all(c: str | Column, *needles: str) -> Column:
         out = F.replace(out, F.lit(needle), F.lit(""))
     return out
 
+
+
+def matches_pattern(c: str | Column, pattern: str) -> Column:
+    """Whether the whole text matches ``pattern``, whatever the letter case.
+
+    ``%`` stands for any run of characters, ``_`` for exactly one; a backslash
+    makes the next character literal. Unlike ``ILIKE``, any character may be escaped.
+    """
+    wild = {"%": ".*", "_": "."}
+    parts = re.findall(r"\\.|.", pattern, re.S)
+    body = "".join(wild.get(p) or re.escape(p[-1]) for p in parts)
+    return col(c).rlike(rf"(?isu)\A{body}\z")

@@ -10,16 +10,19 @@ return the written result read back.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerkit.operators.mutate import write_new_table
 from ledgerkit.plans import payments as pay
 from ledgerkit.plans import sales, star
-from ledgerkit.plans import classifier, landing, league, routes, scoring
+from ledgerkit.plans import classifier, customers, history, landing, league, routes, scoring
 from ledgerkit.plans import workforce as wf
 from ledgerkit.session import output_dir
+from ledgerkit.sources import files, schemas
 from ledgerkit.sources.tables import PAYMENT_COLUMNS, Tables
 
 log = logging.getLogger(__name__)
@@ -225,6 +228,36 @@ def ingest_payment_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select(*PAYMENT_COLUMNS)
 
 
+def load_star_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star schema from the delimited files in ``folder``; returns the loaded payments.
+
+    ``payments.csv`` is separated by semicolons; ``cards.csv``, ``merchants.csv``
+    and ``cardholders/<region file>.csv`` by commas. Fields are typed by position.
+    Also written: the dimension tables, payments skipped as repeated keys, and
+    ``rejected``, the lines with a field that cannot be read, with file and reason.
+    """
+    root, read, rejected = output_dir(spark, "star_from_files"), {}, []
+    for name, sep in (("payments", ";"), ("cards", ","), ("merchants", ","), ("cardholders", ",")):
+        schema = T.StructType.fromDDL(schemas.STAR_TABLES[name])
+        if name == "cardholders":
+            schema = T.StructType([f for f in schema.fields if f.name != "source_file"])
+            lines = files.load_csv_tagged(
+                spark, f"{folder}/cardholders/*", T.StructType([*schema.fields, T.StructField(files.CORRUPT, T.StringType())]),
+                pay.REGION_FILES, "region", multi_line=True).withColumn("_file", F.col("source_file"))
+        else:
+            lines = files.load_csv_typed(spark, f"{folder}/{name}.csv", schema, sep, multi_line=True).withColumn(
+                "_file", files.file_name())
+        staged = _write_and_read(lines, f"{root}/staged/{name}")
+        bad = F.col(files.CORRUPT).isNotNull()
+        read[name] = staged.filter(~bad).drop(files.CORRUPT, "_file")
+        rejected.append(staged.filter(bad).select(
+            F.lit(name).alias("table"), F.col("_file").alias("file"), files.unreadable_fields(schema, sep).alias("unreadable"),
+            F.col(files.CORRUPT).alias("line")))
+    reduce(DataFrame.unionByName, rejected).write.mode("errorifexists").parquet(f"{root}/rejected")
+    paths = star.write_star(star.load_star(**read), root)
+    return spark.read.parquet(paths["payments"]).filter(F.col("load_status") == "loaded").select(*PAYMENT_COLUMNS)
+
+
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries before a cut-off as the current fact table, then
     merge the later ones into it as its next version."""
@@ -485,3 +518,43 @@ def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_band_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.hour_band_activity(Tables(spark, data_dir).current_payments("timestamp", "amount"))
+
+
+def payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version history of every payment, written as a table."""
+    return write_new_table(history.payment_history(Tables(spark, data_dir).payments().select(*PAYMENT_COLUMNS)),
+                           output_dir(spark, "payment_history"))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.revenue_restatement(Tables(spark, data_dir).payments())
+
+
+def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.user_rfm_scores(t.current_payments("user_id", "timestamp", "amount"), t.cardholders())
+
+
+def merchant_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.merchant_monthly_cohorts(t.current_payments("user_id", "business_id", "timestamp"), t.merchants())
+
+
+def merchant_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.merchant_name_search(t.current_payments("business_id", "amount"), t.merchants())
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.product_pairs(t.current_payments("product_ids"), t.products())
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.impossible_travel(
+        Tables(spark, data_dir).current_payments("card_id", "timestamp", "lat", "longitude"))
+
+
+def salary_band_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return wf.salary_band_ratios(_employees(spark, data_dir), t.city_context(), wf.salary_policy_rates(t.landing_lines()))

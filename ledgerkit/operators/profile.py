@@ -43,13 +43,15 @@ def long_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         [], list(cols), "column_name", "value")
 
 
-def _top_values(long: DataFrame, k: int | None) -> DataFrame:
-    """Frequencies of non-NULL text values per column, ranked (ties to the smaller text)."""
-    freq = (long.filter(F.col("value").isNotNull())
+def _frequencies(long: DataFrame) -> DataFrame:
+    return (long.filter(F.col("value").isNotNull())
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    ranked = freq.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))))
-    return ranked if k is None else ranked.filter(F.col("_rank") <= k)
+
+
+def _top_values(long: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most frequent text values per column (ties to the smaller text)."""
+    return _frequencies(long).withColumn("_rank", F.row_number().over(
+        Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value")))).filter(F.col("_rank") <= k)
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -68,11 +70,11 @@ def profile_table(df: DataFrame) -> DataFrame:
     if texts:
         long = long_text(df, texts)
         counts = long.groupBy("column_name").agg(F.count("value").alias("n_non_null"))
-        ranked = _top_values(long, None)
-        per_col = ranked.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("n_distinct"),
-            F.max(F.when(F.col("_rank") == 1, F.col("value"))).alias("top_value"),
-            F.max(F.when(F.col("_rank") == 1, F.col("n"))).alias("top_freq"))
+        # The most frequent value, ties to the smaller text, is a minimum that tasks merge before the shuffle.
+        per_col = (_frequencies(long).groupBy("column_name")
+                   .agg(F.count(F.lit(1)).alias("n_distinct"), F.min(F.struct(-F.col("n"), "value")).alias("top"))
+                   .select("column_name", "n_distinct", F.col("top.value").alias("top_value"),
+                           (-F.col("top.col1")).alias("top_freq")))
         nulls = [F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")]
         parts.append(counts.join(per_col, "column_name", "left").select(
             "column_name", "n_non_null", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),

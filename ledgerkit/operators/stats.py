@@ -94,6 +94,17 @@ def quantiles_from_frequencies(freq: DataFrame, groups: Sequence[str],
     return out.drop(*[f"_{lab}_{s}" for lab in probs for s in "abf"])
 
 
+def class_starts(df: DataFrame, value: str | Column, classes: int) -> Column:
+    """Where classes 2 to ``classes`` of non-NULL ``value`` start, as an array to compare rows with.
+
+    A value belongs to class 1 + floor(classes * w / n), with w the number of
+    rows with smaller values among n, so equal values share a class. Classes
+    that no value reaches are NULL."""
+    ranked = _ranked(value_frequencies(df, [], value), [], "v")
+    starts = [F.min(F.when(F.lit(classes) * F.col("lo") >= F.lit(k) * F.col("n"), F.col("v"))) for k in range(1, classes)]
+    return ranked.agg(F.array(*starts)).scalar()
+
+
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str | Column,
                     probs: Mapping[str, float]) -> DataFrame:
     """Exact interpolated quantiles of non-NULL ``value`` per group, plus ``n``."""

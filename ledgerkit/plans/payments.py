@@ -33,6 +33,7 @@ MONEY_SUM = "decimal(28,2)"
 MONEY = "decimal(18,2)"
 AMERICAN_FILE = "american_users.csv"
 EUROPEAN_FILE = "european_users.csv"
+REGION_FILES = {AMERICAN_FILE: "American", EUROPEAN_FILE: "European"}
 
 def current_payments_cte(*columns: str) -> str:
     """DuckDB: current payments, the latest delivery of every id; ties on

@@ -1,84 +1,56 @@
 """Greedy city routes over a road-distance table.
 
-The walk from an origin hops to the nearest unvisited city until it reaches
-the destination. It depends only on the origin, so one walk per origin
-serves every destination: each walk visits every city once and a
-destination's route is the walk's prefix up to it. Walks run in parallel
-over origins with ``mapInPandas``; the distance matrix is reference data of
-a fixed, checked size, shipped to the tasks once as a broadcast variable.
+The walk from an origin hops to the nearest unvisited city until no city is
+left. It depends only on the origin, so one walk per origin serves every
+destination: a destination's route is the walk's beginning up to it. All walks
+take their next hop together, in one join with the cities' sorted neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.session import ship_by_value
+from ledgerkit.operators.mutate import write_new_table
+from ledgerkit.session import cut_lineage, output_dir
 
 # Island cities left out of road routes.
 EXCLUDED_CITIES = ("Illa de Cabrit", "Illa Roja de Mar")
-MAX_CITIES = 3000
+# Hops between checkpoints, so that plans stay short.
+HOPS_PER_CHECKPOINT = 12
 
-ROUTE_SCHEMA = "origin string, destination string, path array<string>, n_hops int, distance double"
 
-
-def _walks(names: list[str], matrix: np.ndarray, origins: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    n = len(names)
-    for batch in origins:
-        out = []
-        for origin in batch["origin"]:
-            start = names.index(origin)
-            visited = np.zeros(n, dtype=bool)
-            visited[start] = True
-            path, dists = [start], [0.0]
-            current, total = start, 0.0
-            for _ in range(n - 1):
-                row = np.where(visited, np.inf, matrix[current])
-                nxt = int(np.argmin(row))  # first minimum = smallest name (names are sorted)
-                if not np.isfinite(row[nxt]):
-                    break
-                total += float(row[nxt])
-                visited[nxt] = True
-                path.append(nxt)
-                dists.append(total)
-                current = nxt
-            cities = [names[i] for i in path]
-            for k, dest in enumerate(cities):
-                out.append((origin, dest, cities[: k + 1], k, dists[k]))
-        yield pd.DataFrame(out, columns=["origin", "destination", "path", "n_hops", "distance"])
-
-
-def greedy_routes(distances: DataFrame, excluded: Sequence[str] = EXCLUDED_CITIES,
-                  max_cities: int = MAX_CITIES) -> DataFrame:
+def greedy_routes(distances: DataFrame, excluded: Sequence[str] = EXCLUDED_CITIES) -> DataFrame:
     """Nearest-unvisited-city walk for every ordered pair of cities (excluded
     cities removed as origins, destinations and stops). Ties go to the
     smallest name by code point; origin = destination gives ``[origin]``, 0."""
-    spark = distances.sparkSession
     edges = distances.filter(~F.col("src").isin(*excluded) & ~F.col("dst").isin(*excluded))
-    cities = (edges.select(F.col("src").alias("c")).union(edges.select(F.col("dst").alias("c")))
-              .distinct())
-    n_cities = cities.count()
-    if n_cities > max_cities:
-        raise ValueError(f"{n_cities} cities exceed the broadcast limit of {max_cities}")
-    names = sorted(r.c for r in cities.collect())
-    index = {c: i for i, c in enumerate(names)}
-    matrix = np.full((len(names), len(names)), np.inf)
-    for r in edges.select("src", "dst", "dist").collect():
-        if r.dist is not None:
-            matrix[index[r.src], index[r.dst]] = float(r.dist)
-    shared = spark.sparkContext.broadcast((names, matrix))
-    origins = cities.select(F.col("c").alias("origin")).repartition(
-        max(1, min(len(names), spark.sparkContext.defaultParallelism)))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nm, mx = shared.value
-        yield from _walks(nm, mx, batches)
-
-    return origins.mapInPandas(run, ROUTE_SCHEMA)
+    cities = edges.select(F.explode(F.array("src", "dst")).alias("origin")).distinct()
+    near = write_new_table(
+        edges.filter(F.col("dist").isNotNull()).groupBy(F.col("src").alias("city"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("dist").cast("double").alias("dist"), "dst"))).alias("near")),
+        output_dir(distances.sparkSession, "city_neighbours"))
+    walks = cities.select("origin", F.array("origin").alias("path"), F.array(F.lit(0.0)).alias("totals"))
+    for hop in range(1, cities.count()):
+        walks = _next_hop(walks, near)
+        if hop % HOPS_PER_CHECKPOINT == 0:
+            walks = cut_lineage(walks)
+    return walks.select("origin", "path", "totals", F.posexplode("path").alias("n_hops", "destination")).select(
+        "origin", "destination", F.slice("path", F.lit(1), F.col("n_hops") + 1).alias("path"), "n_hops",
+        F.get("totals", F.col("n_hops")).alias("distance"))
+
+
+def _next_hop(walks: DataFrame, near: DataFrame) -> DataFrame:
+    """Every walk extended by its nearest unvisited city, or unchanged where none can be reached."""
+    unvisited = F.filter("near", lambda n: ~F.array_contains("path", n["dst"]))
+    stepped = (walks.join(near, F.element_at("path", -1) == F.col("city"), "left")
+               .select("origin", "path", "totals", F.get(unvisited, F.lit(0)).alias("next")))
+    stop, total = F.col("next").isNull(), F.element_at("totals", -1) + F.col("next.dist")
+    return stepped.select(
+        "origin", F.when(stop, F.col("path")).otherwise(F.concat("path", F.array("next.dst"))).alias("path"),
+        F.when(stop, F.col("totals")).otherwise(F.concat("totals", F.array(total))).alias("totals"))
 
 
 GREEDY_ROUTES_SQL = f"""WITH RECURSIVE
@@ -92,7 +64,3 @@ walk(origin, cur, path, total, k) AS (
   FROM walk w, LATERAL (SELECT dst, dist FROM e WHERE e.src = w.cur AND NOT list_contains(w.path, e.dst)
                         ORDER BY dist, dst LIMIT 1) nx)
 SELECT origin, cur AS destination, path, CAST(k AS INTEGER) AS n_hops, CAST(total AS DOUBLE) AS distance FROM walk"""
-
-
-# Tasks carry this module's code, so executors need not import the package.
-ship_by_value(__name__)

@@ -390,6 +390,24 @@ def salary_increment(employees: DataFrame, city_context: DataFrame, rates: DataF
                       "incr_age", "incr_cost", total.alias("total"))
 
 
+def salary_band_ratios(employees: DataFrame, city_context: DataFrame, rates: DataFrame) -> DataFrame:
+    """Salary against the group's median and the cost of living, and the salary
+    after the policy's increments; ``missing_parts`` names the increments without a rate."""
+    parts = ["incr_group", "incr_children", "incr_age", "incr_cost"]
+    increments = salary_increment(employees, city_context, rates).select(*KEYS, *parts, "total")
+    rows = with_salary(employees).select(*KEYS, "grup_professional", "ciutat", "salary")
+    medians = stats.exact_median(rows.filter(F.col("grup_professional").isNotNull()), ["grup_professional"],
+                                 "salary", "group_median")
+    salary = F.col("salary").cast("double")
+    return (rows.join(medians, "grup_professional", "left")
+            .join(city_context.select("ciutat", "cost_vida_index"), "ciutat", "left").join(increments, KEYS, "left")
+            .select(*KEYS, "grup_professional", "salary", "group_median",
+                    F.try_divide(salary, F.col("group_median")).alias("group_ratio"),
+                    F.try_divide(salary, F.col("cost_vida_index")).alias("cost_ratio"),
+                    (salary * (1 + F.col("total"))).alias("adjusted_salary"),
+                    F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in parts))).alias("missing_parts")))
+
+
 # --------------------------------------------------------------------------
 # Group report
 
@@ -455,16 +473,19 @@ def clean_employees(survey: DataFrame, city_context: DataFrame,
                .withColumn("carrec", recode_by_key("carrec", job_titles)))
     recoded = canonical_cities(recoded, city_context)
     rows = with_salary(survey_dedup(recoded))
-    km_gap = (F.col("consum_l_100km").isNotNull() & F.coalesce(F.col("te_cotxe"), F.lit(True)))
-    rows = (impute_group_mean(rows, ["ciutat"], "km_anuals", "_km", when=km_gap, digits=2)
-            .withColumn("km_anuals", F.col("_km")).withColumnRenamed("imputed", "imputed_km")
-            .drop("_km"))
-    rows = rows.withColumn("nombre_fills", F.coalesce(F.col("nombre_fills"), F.lit(0)))
-    rows = (impute_group_mean(rows, ["ciutat"], "temperatura_ciutat", "_t")
-            .withColumn("temperatura_ciutat", F.col("_t")).withColumnRenamed("imputed", "imputed_temperature")
-            .drop("_t"))
-    rows = (impute_group_median(rows, ["grup_professional", "carrec"], "salary", "_s")
-            .withColumn("salary", F.col("_s")).withColumnRenamed("imputed", "imputed_salary").drop("_s"))
+    # Each gap is filled from other rows of the same column, so all statistics come from the same rows.
+    by_city = rows.filter(F.col("ciutat").isNotNull()).groupBy("ciutat").agg(
+        F.round(F.avg("km_anuals"), 2).alias("_km"), F.avg("temperatura_ciutat").alias("_t"))
+    role = ["grup_professional", "carrec"]
+    medians = stats.exact_median(rows.dropna(subset=role), role, "salary", "_s")
+    km_gap = F.col("consum_l_100km").isNotNull() & F.coalesce(F.col("te_cotxe"), F.lit(True))
+    fills = {"km_anuals": ("imputed_km", F.when(km_gap, F.col("_km"))),
+             "temperatura_ciutat": ("imputed_temperature", F.col("_t")),
+             "salary": ("imputed_salary", F.bround("_s", 0).cast(MONEY))}
+    rows = rows.join(by_city, "ciutat", "left").join(medians, role, "left").withColumns(
+        {flag: F.col(c).isNull() & fill.isNotNull() for c, (flag, fill) in fills.items()}).withColumns(
+        {c: F.coalesce(F.col(c), fill) for c, (_, fill) in fills.items()}
+        | {"nombre_fills": F.coalesce(F.col("nombre_fills"), F.lit(0))})
     return rows.select(*KEYS, "nom", "cognoms", "dni", "pais_origen", "ciutat",
                        birth_date().alias("birth_date"), "genere", "salary", "fills", "no_fills",
                        "nombre_fills", "grup_professional", "carrec", "te_cotxe", "km_anuals",
@@ -680,3 +701,15 @@ SELECT t.column_name, t.data_type, coalesce(ns.n_non_null, tc.n_non_null) AS n_n
        td.top_value, td.top_freq, ns.mean, ns.std, ns.min, ns.q25, ns.q50, ns.q75, ns.max
 FROM t LEFT JOIN ns USING (column_name) LEFT JOIN tc USING (column_name) LEFT JOIN td USING (column_name)
 ORDER BY t.pos"""
+
+SALARY_BAND_RATIOS_SQL = f"""WITH {EMPLOYEES_CTE}, i AS ({SALARY_INCREMENT_SQL}),
+e AS (SELECT workbook, row_index, grup_professional, ciutat, {_sql_salary()} AS salary FROM employees),
+m AS (SELECT grup_professional, median(CAST(salary AS DOUBLE)) AS group_median FROM e
+      WHERE grup_professional IS NOT NULL GROUP BY ALL)
+SELECT e.workbook, e.row_index, e.grup_professional, salary, group_median,
+  CAST(salary AS DOUBLE) / nullif(group_median, 0) AS group_ratio,
+  CAST(salary AS DOUBLE) / nullif(cost_vida_index, 0) AS cost_ratio, CAST(salary AS DOUBLE) * (1 + total) AS adjusted_salary,
+  list_filter([CASE WHEN incr_group IS NULL THEN 'incr_group' END, CASE WHEN incr_children IS NULL THEN 'incr_children' END,
+               CASE WHEN incr_age IS NULL THEN 'incr_age' END, CASE WHEN incr_cost IS NULL THEN 'incr_cost' END],
+              lambda x: x IS NOT NULL) AS missing_parts
+FROM e LEFT JOIN m USING (grup_professional) LEFT JOIN city_context USING (ciutat) JOIN i USING (workbook, row_index)"""

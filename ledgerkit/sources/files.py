@@ -14,26 +14,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+# Read for blank fields, so that only they are NULL and a quoted empty text stays a text.
+BLANK = "\u0001"
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | str | None = None,
              sep: str = ",", encoding: str = "UTF-8", null_values: Sequence[str] = (),
-             header: bool = True) -> DataFrame:
+             header: bool = True, multi_line: bool = False) -> DataFrame:
     """Headered CSV. Pass a schema in production; without one, types are inferred.
 
     Quotes are doubled inside quoted fields (``escape='"'``). Each token in
     ``null_values`` reads as NULL (Spark takes one token, so the rest are
-    mapped afterwards on string columns).
+    mapped afterwards on string columns). With ``multi_line``, quoted fields
+    may hold line breaks and each file is read by one task.
     """
     reader = (spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
-              .option("escape", '"').option("multiLine", False))
-    if null_values:
-        reader = reader.option("nullValue", null_values[0])
+              .option("escape", '"').option("multiLine", multi_line).option("lineSep", "\n")
+              .option("nullValue", null_values[0] if null_values else BLANK))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     extra = list(null_values[1:])
@@ -45,23 +47,37 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
 
 
 def load_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
-                   sep: str = ",", skip_header: bool = True) -> DataFrame:
+                   sep: str = ",", skip_header: bool = True, multi_line: bool = False) -> DataFrame:
     """Load by column position into ``schema``; the header line is skipped, not
     used for names. Rows whose fields do not parse keep their raw line in
     ``_corrupt_record`` (their typed fields are NULL) instead of failing the load."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     return (spark.read.schema(with_corrupt).option("header", skip_header).option("enforceSchema", True)
-            .option("sep", sep).option("escape", '"').option("mode", "PERMISSIVE")
+            .option("sep", sep).option("escape", '"').option("mode", "PERMISSIVE").option("nullValue", BLANK)
+            .option("multiLine", multi_line).option("lineSep", "\n")
             .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
 
 
+def file_name() -> Column:
+    """Base name of the file a row was read from; of its folder where Spark wrote that as parts."""
+    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+?)(?:/part-[^/]*)?$", 1)
+
+
+def unreadable_fields(schema: T.StructType, sep: str = ",") -> Column:
+    """Names of the fields that kept a line from loading; empty where their number is wrong."""
+    text = F.from_csv(F.col(CORRUPT), F.lit(", ".join(f"`{f.name}` string" for f in schema.fields)),
+                      {"sep": sep, "escape": '"', "nullValue": BLANK})
+    return F.array_compact(F.array(*(F.when(F.col(f.name).isNull() & text[f.name].isNotNull(), F.lit(f.name))
+                                     for f in schema.fields)))
+
+
 def load_csv_tagged(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
                     tags: Mapping[str, str], tag_column: str, sep: str = ",",
-                    file_column: str | None = "source_file") -> DataFrame:
+                    file_column: str | None = "source_file", multi_line: bool = False) -> DataFrame:
     """Load several files in one scan and stamp each row with the tag of its
     file (matched on the file's base name); optionally keep the base name."""
-    df = read_csv(spark, path, schema, sep=sep)
-    base = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    df = read_csv(spark, path, schema, sep=sep, multi_line=multi_line)
+    base = file_name()
     tag = F.lit(None).cast("string")
     for name, value in tags.items():
         tag = F.when(base == name, F.lit(value)).otherwise(tag)
@@ -79,6 +95,7 @@ def _flatten(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """Write a headered CSV folder (by default only where nothing exists yet)."""
     (_flatten(df).write.mode(mode).option("header", True).option("sep", sep).option("escape", '"')
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 

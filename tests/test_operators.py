@@ -184,7 +184,7 @@ def test_quantiles_with_many_distinct_values(spark):
     assert math.isclose(overall, float(np.quantile(np.concatenate([hot, cold, [4.0]]), .5)), rel_tol=1e-12)
 
 
-def test_route_size_guard_and_strict_lookup(spark):
+def test_routes_and_strict_lookup(spark):
     import pytest
     from pyspark.errors import PySparkException
 
@@ -194,8 +194,8 @@ def test_route_size_guard_and_strict_lookup(spark):
     names = ["A", "B", "C", "D"]
     dist = spark.createDataFrame([(a, b, float(abs(i - j))) for i, a in enumerate(names)
                                   for j, b in enumerate(names)], "src string, dst string, dist double")
-    with pytest.raises(ValueError):
-        greedy_routes(dist, excluded=(), max_cities=3)
+    reached = {r.destination: (r.path, r.distance) for r in greedy_routes(dist, excluded=()).collect() if r.origin == "B"}
+    assert reached["D"] == (["B", "A", "C", "D"], 4.0) and reached["B"] == (["B"], 0.0)
     assert greedy_routes(dist, excluded=("D",)).count() == 9
     rules = rule_table(spark, {1: {"label": "one"}, 2: {"label": "two"}}, "code int, label string")
     rows = spark.createDataFrame([(1,), (3,)], "c int")

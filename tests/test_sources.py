@@ -12,9 +12,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerkit import jobs
 from ledgerkit.plans import landing
 from ledgerkit.sources import files, rest, workbooks
 from ledgerkit.sources.landing import read_text_lines
+from ledgerkit.sources.tables import PAYMENT_COLUMNS
 
 USERS = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                       T.StructField("birth", T.StringType())])
@@ -45,6 +47,29 @@ def test_tagged_load_and_null_tokens(spark, tmp_path):
     assert nulls.filter(F.col("birth").isNull()).count() == 2
 
 
+def test_star_load_from_files(spark, tmp_path):
+    # All rows are made up for the test.
+    text = dict.fromkeys(PAYMENT_COLUMNS, "") | {"id": "p1", "loaded_at": "2024-01-02T00:00:01", "amount": "1.50"}
+    rows = [text | {"channel": '""', "device_type": '" a;""b""\nc "'}, text | {"loaded_at": "2024-01-01T00:00:00", "amount": "n/d"},
+            text | {"loaded_at": "2024-01-03T00:00:00", "amount": "9"}]
+    _write(tmp_path / "payments.csv", "\n".join([";".join(PAYMENT_COLUMNS), *(";".join(r.values()) for r in rows)]) + "\n")
+    _write(tmp_path / "cards.csv", "a,b,c,d,e,f,g,h,i,j,k\nCcU-1,7,,,0012,,,,,,Y\nCcU-2,x,,,,,,,,,\n")
+    _write(tmp_path / "merchants.csv", "a,b,c,d,e,f,g,h,i\nb-1,Shop,,,,,,,\n")
+    (tmp_path / "cardholders").mkdir()
+    for name in ("american_users.csv", "european_users.csv"):
+        _write(tmp_path / "cardholders" / name, "a,b,c,d,e,f,g,h,i,j,k,l,m\n7,Ann,,,,,,,,,,,\n")
+    loaded = jobs.load_star_files(spark, str(tmp_path))
+    (row,) = loaded.collect()
+    assert (row.id, str(row.amount), row.channel, row.device_type, row.campaign_id) == ("p1", "1.50", "", ' a;"b"\nc ', None)
+    root = loaded.inputFiles()[0].split("/payments/")[0]
+    read = lambda name: spark.read.parquet(f"{root}/{name}")
+    assert sorted((r.table, r.file, r.unreadable) for r in read("rejected").collect()) == [
+        ("cards", "cards.csv", ["user_id"]), ("payments", "payments.csv", ["amount"])]
+    assert [(r.id, r.region) for r in read("cardholders").collect()] == [(7, "American")]
+    assert [(r.id, r.pin) for r in read("cards").collect()] == [("CcU-1", "0012")]
+    assert read("payments").filter("load_status = 'skipped'").count() == 1
+
+
 def test_latin1_csv(spark, tmp_path):
     _write(tmp_path / "c.csv", "ciutat,index\nMàlaga,71.5\n", encoding="latin-1")
     df = files.read_csv(spark, str(tmp_path / "c.csv"), "ciutat string, index double", encoding="ISO-8859-1")
