@@ -170,12 +170,19 @@ def shared_signatures(sets: DataFrame, few: int | None = None) -> DataFrame:
     return sets.mapInArrow(run, "signature long, key long, component long, n int, sketch binary")
 
 
-def likely_pairs(rows: DataFrame, star: bool) -> DataFrame:
+def closest(pairs: np.ndarray) -> np.ndarray:
+    """Of the pairs (a column each) of every component, the one with the least difference."""
+    pairs = pairs[:, np.lexsort((pairs[1], pairs[0], pairs[3] / pairs[2]))]
+    return pairs[:, np.union1d(*(np.unique(end, return_index=True)[1] for end in pairs[4:]))]
+
+
+def likely_pairs(rows: DataFrame, star: bool = False, nearest: bool = False) -> DataFrame:
     """Pairs of sets that share a signature, have different components (``ca``, ``cb``) and may be similar.
 
     ``n`` is the sum of both sizes, ``differ`` is lower for sets that are more alike.
 
-    With ``star``, each set is paired with one other per signature only.
+    With ``star``, each set is paired with one other per signature only; with
+    ``nearest``, of a component's pairs at most the most alike leave each batch.
     """
     def partners(signature: np.ndarray, component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = np.searchsorted(signature, signature)
@@ -203,10 +210,11 @@ def likely_pairs(rows: DataFrame, star: bool) -> DataFrame:
                 fits, differ = similar_so_far(n, sketch, a, b)
                 a, b = a[fits], b[fits]
                 a, b = np.where(key[a] < key[b], a, b), np.where(key[a] < key[b], b, a)
-                found.append(np.stack([key[a], key[b], n[a] + n[b], differ, component[a], component[b]]))
+                pairs = np.stack([key[a], key[b], n[a] + n[b], differ, component[a], component[b]])
+                found.append(closest(pairs) if nearest else pairs)
             pairs = np.hstack(found) if found else np.zeros((6, 0))
             if pairs.size:
-                pairs = np.unique(pairs, axis=1)
+                pairs = np.unique(closest(pairs) if nearest else pairs, axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "n", "differ", "ca", "cb"])
 
     among = F.xxhash64("signature", "key") if star else F.col("component")
@@ -221,11 +229,10 @@ def most_alike(pairs: DataFrame) -> DataFrame:
             .groupBy("component").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b", "pair.n").distinct())
 
 
-def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose sets ``groups`` (``node``, ``component``) does not bring together."""
-    for end in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"now_{end}")), end, "left")
-    return pairs.filter(F.coalesce("now_a", "a") != F.coalesce("now_b", "b"))
+def in_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``sets`` with the ``component`` that ``groups`` (``node``, ``component``) gives them, else their own key."""
+    return (sets.join(groups.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,12 +303,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
     near = shared_signatures(sets.withColumn("component", F.col("key")), few=6)
     links = cut_lineage(linked(texts, likely_pairs(near, star=True)))
     groups = cut_lineage(connected_components(links, "a", "b"))
-    known = sets.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    # One link is enough to join two components, so the most alike sets are compared before all others.
-    pairs = cut_lineage(likely_pairs(shared_signatures(known), star=False))
-    links = cut_lineage(links.union(linked(texts, most_alike(pairs))))
+    # One link is enough to join two components, so the most alike sets are compared first and then all that are still apart.
+    nearest = most_alike(likely_pairs(shared_signatures(in_groups(sets, groups)), nearest=True))
+    links = cut_lineage(links.union(linked(texts, nearest)))
     groups = cut_lineage(connected_components(links, "a", "b"))
-    links = links.union(linked(texts, still_apart(pairs, groups)))
+    links = links.union(linked(texts, likely_pairs(shared_signatures(in_groups(sets, groups)))))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
     placed = cut_lineage(described.join(groups, "key", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "key").alias("component")))
