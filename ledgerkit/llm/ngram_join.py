@@ -283,7 +283,9 @@ def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     sets = (docs.select("text").mapInArrow(over_slices(run), "key long, part int, shingles array<long>")
             .dropDuplicates(["key", "part"]))
-    left = pairs.join(sets.withColumnsRenamed({"key": "a", "shingles": "sa"}), "a")
+    # Pairs go to where the fragments already lie, so the sets are not shuffled again.
+    parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((1 << PARTS) - 1))))
+    left = parts.join(sets.withColumnsRenamed({"key": "a", "shingles": "sa"}), ["a", "part"])
     both = left.join(sets.withColumnsRenamed({"key": "b", "shingles": "sb"}), ["b", "part"])
     return (both.groupBy("a", "b", "n").agg(F.sum(F.size(F.array_intersect("sa", "sb"))).alias("common"))
             .filter(100 * F.col("common") >= PERCENT * (F.col("n") - F.col("common"))).select("a", "b"))
