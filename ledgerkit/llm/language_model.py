@@ -24,7 +24,8 @@ from ledgerkit.session import cut_lineage
 DEPTH = 3
 # A context belongs to the tree if at least one in 2**CONTEXT_BITS of all bytes follow it.
 CONTEXT_BITS = 13
-COUNT_BITS = 20
+# Added to the last three bytes of a sequence whose context is too rare to belong to the tree.
+SHORTENED = 1 << 32
 END = 10
 # Words that make up at least one in 2**FREQUENT_BITS of all are looked up where the text is, others by a join.
 FREQUENT_BITS = 18
@@ -86,10 +87,16 @@ class Tree(NamedTuple):
 
 
 def weigh(gram: np.ndarray, count: np.ndarray) -> Tree:
-    """Build the weighted tree from the counts of four-byte sequences."""
+    """Build the weighted tree from the counts of four-byte sequences.
+
+    Sequences from ``SHORTENED`` on have lost their first byte and count in
+    the shorter contexts only.
+    """
     total = max(int(count.sum()), 1)
     contexts, ones, estimates = [], [], []
     for depth in range(DEPTH + 1):
+        if depth == DEPTH:
+            gram, count = gram[gram < SHORTENED], count[gram < SHORTENED]
         context = (gram >> 8) & ((1 << 8 * depth) - 1)
         known, at = np.unique(context, return_inverse=True)
         held = np.bincount(at, count, len(known))
@@ -141,14 +148,22 @@ def counted(docs: DataFrame, numbers) -> DataFrame:
 
 
 def fit_tree(docs: DataFrame) -> Tree:
-    """Learn the context tree from every text of ``docs``; without texts all bytes are equally likely."""
+    """Learn the context tree from every text of ``docs``; without texts all bytes are equally likely.
+
+    Sequences in contexts outside the tree are summed by their last three
+    bytes, so no byte is missing from the counts of the shorter contexts.
+    """
     def numbers(texts: pa.Array) -> np.ndarray:
         sequence, first = byte_sequences(texts)
         return grams(sequence)[own(first)] if len(sequence) > DEPTH else np.zeros(0, np.uint32)
 
     seen = cut_lineage(counted(docs, numbers))
-    least = (seen.agg(F.sum("n")).first()[0] or 0) / (1 << COUNT_BITS)
-    rows = seen.filter(F.col("n") >= least).toPandas()
+    least = (seen.agg(F.sum("n")).first()[0] or 0) / (1 << CONTEXT_BITS)
+    context = F.shiftright("number", 8).alias("context")
+    held = seen.groupBy(context).agg(F.sum("n").alias("held")).filter(F.col("held") >= least)
+    number = F.when(F.col("held").isNull(), F.col("number").bitwiseAND((1 << 8 * DEPTH) - 1) + SHORTENED).otherwise(F.col("number"))
+    rows = (seen.withColumn("context", context).join(held, "context", "left")
+            .groupBy(number.alias("number")).agg(F.sum("n").alias("n")).toPandas())
     return weigh(rows["number"].to_numpy(np.int64), rows["n"].to_numpy(float))
 
 

@@ -161,6 +161,17 @@ def test_byte_probabilities_add_up_to_one():
     assert np.allclose((10.0 ** tree.table).sum(1), 1, atol=1e-4)
 
 
+def test_rare_bytes_count_in_shorter_contexts(spark):
+    # Made-up texts: over a million common bytes, and rare ones that each occur in a different place.
+    texts = ["ab " * 400_000] + [f"{a}{b}@" for a in "cdefgh" for b in "cdefgh"]
+    tree = language_model.fit_tree(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sequence, first = language_model.byte_sequences(pa.array(texts))
+    gram, count = np.unique(language_model.grams(sequence)[language_model.own(first)], return_counts=True)
+    whole = language_model.weigh(gram.astype(np.int64), count.astype(float))
+    assert all(np.array_equal(a, b) for a, b in zip(tree.contexts, whole.contexts, strict=True))
+    assert np.allclose(tree.table, whole.table, atol=1e-5)
+
+
 def test_language_model_scores_odd_texts(odd_docs, no_docs):
     rows = {r.doc_id: r for r in language_model.score_texts(odd_docs, odd_docs).collect()}
     assert rows[0].n_tokens == rows[1].n_tokens == 1 and rows[0].score == rows[1].score < 0
