@@ -173,18 +173,32 @@ def find_spans(docs: DataFrame) -> DataFrame:
             .select("doc_id", "kind", "start", "end", "value", "certain"))
 
 
+def replace_matches(docs: DataFrame, pattern: str, guard: Column, shown) -> DataFrame:
+    """``docs`` with every match of ``pattern`` in ``text`` replaced by ``shown(match)`` or ``shown(match, number)``, where ``guard`` holds.
+
+    ``shown`` may use ``_between``, the pieces of text around the matches.
+    """
+    split = (docs.withColumn("_found", F.when(guard, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
+             .withColumn("_between", F.when(F.size("_found") > 0, F.split("text", pattern, -1))))
+    joined = F.array_join(F.flatten(F.zip_with(
+        "_between", F.transform("_found", shown), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    return split.withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))).drop("_found", "_between")
+
+
 def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """``docs``, all columns, with personal data in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
     Works row by row, without moving texts. Where patterns of several kinds
-    begin at the same place, the first of them in ``order`` decides. NULL texts
-    stay NULL.
+    begin at the same place, the first of them in ``order`` decides. A match
+    that fails its check may hide others, so each base kind is then searched
+    again by itself. NULL texts stay NULL.
     """
     model = model or fit_span_model(candidates(docs))
     order = ("email", "phone", "ip", "account", "secret", "card")
     pattern = "|".join(f"(?:{PATTERNS[kind]})" for kind in order)
 
     def masked(value: Column, i: Column) -> Column:
+        """A match's kind if it is personal data, else the match itself."""
         before = F.right(F.element_at("_between", (i + 1).cast("int")), F.lit(CONTEXT))
         after = F.left(F.element_at("_between", (i + 2).cast("int")), F.lit(CONTEXT))
         certain = {"email": F.contains(value, F.lit("@")), "phone": F.startswith(value, F.lit("+")) & passes("phone", value),
@@ -199,8 +213,10 @@ def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
                                                 F.array(*traits(kind, value))), f"[{kind.upper()}]")
         return shown.otherwise(value)
 
-    split = (docs.withColumn("_found", F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
-             .withColumn("_between", F.when(F.size("_found") > 0, F.split("text", pattern, -1))))
-    joined = F.array_join(F.flatten(F.zip_with(
-        "_between", F.transform("_found", masked), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return split.withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))).drop("_found", "_between")
+    docs = replace_matches(docs, pattern, F.col("text").rlike("[0-9@]"), masked)
+    # Phone numbers come last: one that ran into an address passes its check once the address is gone.
+    for kind in ("email", "ip", "card", "phone"):
+        guard = F.contains("text", F.lit({"email": "@", "ip": ".", "phone": "+"}.get(kind, "")))
+        docs = replace_matches(docs, PATTERNS[kind], guard, lambda value: F.when(
+            passes(kind, value), f"[{kind.upper()}]").otherwise(value))
+    return docs

@@ -140,6 +140,18 @@ def test_personal_data_is_found_and_masked(spark, odd_docs, no_docs):
     assert pii.find_spans(no_docs).isEmpty()
 
 
+def test_no_certain_span_survives_a_failed_match(spark):
+    # Made-up personal data, next to digits that belong to no valid match.
+    texts = ["call +1 (017) 555-7713 190.0.2.204 now", "no 4111 1111 1111 112 10.0.0.25", "+1 22 10.0.0.25 4111 1111 1111 1111",
+             "10.0.0.256 4111-1111-1111-1111 ann.b@mail.example.com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in pii.redact(docs).collect()}
+    certain = pii.find_spans(docs).filter("certain").collect()
+    assert {r.doc_id for r in certain} == {0, 1, 2, 3}
+    assert not [r.value for r in certain if r.value in masked[r.doc_id]]
+    assert masked[0] == "call [PHONE] [IP] now"
+
+
 def test_classifiers_learn_and_score_odd_texts(spark, odd_docs, no_docs):
     # Made-up texts: "vile" marks toxic ones, shouting marks poor ones.
     rows = [(100 + i, " ".join(prose(30) + ["vile"] * (i % 2)).upper() if i % 3 == 0 else " ".join(prose(30) + ["vile"] * (i % 2)), "")
