@@ -216,6 +216,18 @@ def test_blocks_follow_redirects_but_not_past_an_allow(spark):
                      5: (None, "allow"), 6: (None, "allow")}
 
 
+def test_a_link_speaks_for_its_own_page_only(spark):
+    page = "http://site.test/a/index.php"
+    tag = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([
+        (1, page + "?id=1", tag.format("https://bad.test/x?a=1&amp;b=2")), (2, page + "?id=2", ""), (3, page + "?id=3", tag.format("?id=1")),
+        (4, "http://site.test/a/b/c", tag.format("../index.php?id=1#top")), (5, "http://site.test/a/d", tag.format("index.php?id=3")),
+        (6, page, tag.format("//bad.test/y")), (7, "http://site.test/e", tag.format("mailto:x"))], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("bad.test", "/", "block")], "host string, path string, verdict string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(pages, rules).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "block", 6: "block", 7: "allow"}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
