@@ -319,6 +319,16 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that are the first of their group of near-duplicates."""
-    first = group_documents(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs``, all columns, that are the first of their group of near-duplicates.
+
+    Of rows that repeat both ``doc_id`` and ``text``, one stays.
+    """
+    groups = cut_lineage(group_documents(docs).select("doc_id", "component_id"))
+    others = groups.filter("doc_id <> component_id").select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # Only texts whose id occurs again are compared, so the others need not move.
+    again = cut_lineage(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if again.isEmpty():
+        return kept
+    return kept.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))

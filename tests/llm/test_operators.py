@@ -115,6 +115,12 @@ def test_near_duplicates_match_brute_force(spark, odd_docs):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_row_stays_of_a_row_repeated_with_its_id(spark):
+    a, b = " ".join(prose(60)), " ".join(prose(60))
+    docs = spark.createDataFrame([(1, a, ""), (1, a, ""), (2, a, ""), (3, b, ""), (4, None, ""), (4, None, "")], DOCS)
+    assert sorted(r.doc_id for r in ngram_join.one_of_each(docs).collect()) == [1, 3, 4]
+
+
 def test_repeated_passages_match_brute_force(spark, odd_docs):
     passage = " ".join(prose(120))
     rows = [(100, "a " + passage + " b", ""), (101, "c " + passage[:450], ""), (102, passage[:399], "")]
