@@ -9,8 +9,9 @@ exceptions, so one bad page cannot fail a load.
 Options:
 
 * ``url`` (required), ``resource_id``, ``limit`` (default 100)
-* ``total``: number of records; without it the first page is fetched once on
-  the driver to read ``result.total``
+* ``total``: number of records, instead of the first page's ``result.total``;
+  that page is fetched once on the driver in any case, as its length is the
+  step between pages
 * ``timeout`` seconds (default 30)
 * ``recorded``: a JSON-lines file of recorded fetches to answer from instead
   of the network (same fields as the rows below), for offline runs
@@ -83,17 +84,15 @@ class RestPagesReader(DataSourceReader):
     def _first_page(self) -> tuple[int, int]:
         """The number of records in all, and how many the server puts on a page."""
         limit = int(self.options.get("limit", 100))
-        if "total" in self.options:
-            return int(self.options["total"]), limit
         for _ in range(int(self.options.get("attempts", 3))):
             status, body = fetch_page(self.options, 0)
             try:
                 result = json.loads(body)["result"]
                 if status == 200:
-                    return int(result["total"]), min(limit, len(result.get("records") or []) or limit)
+                    return int(self.options.get("total") or result["total"]), min(limit, len(result.get("records") or []) or limit)
             except (ValueError, KeyError, TypeError):
                 continue
-        raise RuntimeError(f"the number of records is unknown: the first page failed (last status {status})")
+        raise RuntimeError(f"the number of records and the page size are unknown: the first page failed (last status {status})")
 
     def partitions(self):
         total, size = self._first_page()

@@ -67,3 +67,9 @@ def test_first_page_is_retried_and_its_size_is_the_step(monkeypatch):
     monkeypatch.setattr(rest, "fetch_page", lambda options, offset: (504, "busy"))
     with pytest.raises(RuntimeError):
         rest.RestPagesReader({"url": "x"}).partitions()
+
+
+def test_a_given_total_does_not_change_the_step(monkeypatch):
+    # Made-up server reply: a page of 100 although 500 were asked for.
+    monkeypatch.setattr(rest, "fetch_page", lambda options, offset: (200, json.dumps({"result": {"total": 9, "records": [{}] * 100}})))
+    assert [p.offset for p in rest.RestPagesReader({"url": "x", "limit": "500", "total": "250"}).partitions()] == [0, 100, 200]
