@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import decontamination, language_model, ngram_join, packing, pii, quality, repeats, toxicity, url_filter, vector_search
+from ledgerkit.llm import (centroids, decontamination, infilling, language_model, ngram_join, packing, pii, quality, quality_rules,
+                           repeats, toxicity, url_filter, vector_search)
 from ledgerkit.llm.linear import remainder
 
 
@@ -97,3 +98,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules, fitted to the labelled documents, keep it."""
+    docs = table(spark, data_dir, "documents")
+    return quality_rules.judge_quality(docs, quality_rules.fit_rules(docs, table(spark, data_dir, "labels")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among forty, with how tight the clusters are and a digest of each centroid."""
+    members, clusters = centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
+    summary = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(clusters.agg(F.sum("inertia")).first()[0]).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document after the fill-in-the-middle transformation, as digests of the result and of the text rebuilt from it."""
+    return infilling.fill_in_middle(table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"))

@@ -1,3 +1,3 @@
-from tests.conftest import data_root, spark
+from tests.conftest import data_root, odd_dir, spark
 
-__all__ = ["data_root", "spark"]
+__all__ = ["data_root", "odd_dir", "spark"]
