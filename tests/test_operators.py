@@ -202,3 +202,41 @@ def test_routes_and_strict_lookup(spark):
     assert sorted((r.c, r.label) for r in lookup(rows, rules, "c", "code").collect()) == [(1, "one"), (3, None)]
     with pytest.raises(PySparkException):
         lookup(rows, rules, "c", "code", on_missing="error").collect()
+
+
+def test_both_ways_to_walk_give_the_same_routes(spark):
+    """Made-up distances with ties, missing pairs, and an island."""
+    import random
+
+    from ledgerkit.plans.routes import greedy_routes
+    draw = random.Random(5)
+    names = [f"city {i:02d}" for i in range(14)]
+    pairs = [(a, b, None if draw.random() < 0.1 else float(draw.randint(1, 9))) for a in names for b in names]
+    pairs = [(a, b, None if "city 07" in (a, b) else d) for a, b, d in pairs]
+    dist = spark.createDataFrame(pairs, "src string, dst string, dist double")
+
+    def walked(origin):
+        path, total = [origin], 0.0
+        while True:
+            free = [(d, b) for a, b, d in pairs if a == path[-1] and b not in path and d is not None]
+            if not free:
+                return path, total
+            total, path = total + min(free)[0], [*path, min(free)[1]]
+
+    found = [{(r.origin, r.destination): (list(r.path), r.n_hops, r.distance) for r in greedy_routes(dist, (), cities).collect()}
+             for cities in (1000, 3)]
+    assert found[0] == found[1]
+    for origin in names:
+        path, total = walked(origin)
+        assert found[0][origin, path[-1]] == (path, len(path) - 1, total)
+        assert sum(o == origin for o, _ in found[0]) == len(path)
+
+
+def test_visited_cities_beyond_one_number_of_bits(spark):
+    from ledgerkit.plans.routes import _mark, _marked
+    numbers = [0, 63, 64, 127, 130]
+    visited = F.array_repeat(F.lit(0).cast("bigint"), 3)
+    for number in numbers:
+        visited = _mark(visited, F.lit(number).cast("bigint"))
+    found = spark.range(192).filter(_marked(visited, F.col("id"))).collect()
+    assert [r.id for r in found] == numbers
