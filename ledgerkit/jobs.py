@@ -23,6 +23,7 @@ from ledgerkit.plans import classifier, customers, history, landing, league, rou
 from ledgerkit.plans import workforce as wf
 from ledgerkit.session import output_dir
 from ledgerkit.sources import files, schemas
+from ledgerkit.sources.keyed_tables import KeyedTable
 from ledgerkit.sources.tables import PAYMENT_COLUMNS, Tables
 
 log = logging.getLogger(__name__)
@@ -259,23 +260,26 @@ def load_star_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries before a cut-off as the current fact table, then
-    merge the later ones into it as its next version."""
-    root, deliveries = output_dir(spark, "payments_current"), Tables(spark, data_dir).payments()
+    """Load the deliveries before a cut-off as the current fact table, then merge the later ones into it."""
+    table, deliveries = payment_table(spark, output_dir(spark, "payments_current")), Tables(spark, data_dir).payments()
     late = F.col("loaded_at") >= F.lit(star.APPEND_CUTOFF).cast("timestamp_ntz")
-    upsert_payments(spark, deliveries.filter(~late), None, f"{root}/version-1")
-    return upsert_payments(spark, deliveries.filter(late), f"{root}/version-1", f"{root}/version-2")
+    upsert_payments(table, deliveries.filter(~late))
+    return upsert_payments(table, deliveries.filter(late))
 
 
-def upsert_payments(spark: SparkSession, deliveries: DataFrame, current_path: str | None,
-                    new_path: str) -> DataFrame:
-    """Merge ``deliveries`` by id into the fact table version at
-    ``current_path`` (None for an empty table) and write the result as the
-    version at ``new_path``. Applying the same deliveries again, or the
-    deliveries in ``loaded_at`` order over several versions, gives the same
-    table."""
-    existing = spark.read.parquet(current_path) if current_path else None
-    return write_new_table(star.merge_latest(existing, deliveries), new_path)
+def payment_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The payments fact table at ``path``, in as many partitions of the id as a shuffle has."""
+    return KeyedTable(spark, path, "id", schemas.PAYMENTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def upsert_payments(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
+    """Merge ``deliveries`` by id into a table of current payments and return the table.
+
+    Only partitions that hold one of the ids are read and written. Applying
+    the same deliveries again, or the deliveries in ``loaded_at`` order in
+    several batches, gives the same table."""
+    table.merge(deliveries, star.merge_latest)
+    return table.read()
 
 
 def payment_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,19 +500,18 @@ def decline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries landed from the cut-off on, applied to the table loaded before
-    it with key and reference checks; the inserted rows are appended to a copy
-    of the fact table and every delivery's status is returned."""
-    t = Tables(spark, data_dir)
-    cutoff = F.lit(star.APPEND_CUTOFF).cast("timestamp_ntz")
-    deliveries = t.payments()
-    fact = star.first_deliveries(deliveries.filter(F.col("loaded_at") < cutoff))
-    batch = deliveries.filter(F.col("loaded_at") >= cutoff)
-    status = star.guarded_append(fact, batch, t.cards(), t.merchants(), t.cardholders())
-    root = output_dir(spark, "guarded_append")
-    written = _write_and_read(status, f"{root}/status")
-    inserted = star.first_deliveries(batch).join(
-        written.filter(F.col("status") == "inserted").select("id"), "id", "left_semi")
-    fact.unionByName(inserted).write.mode("errorifexists").parquet(f"{root}/payments")
+    it with key and reference checks; the inserted rows are appended to the
+    fact table, whose files stay, and every delivery's status is returned."""
+    t = Tables(spark, data_dir)
+    root, deliveries = output_dir(spark, "guarded_append"), t.payments()
+    early = F.col("loaded_at") < F.lit(star.APPEND_CUTOFF).cast("timestamp_ntz")
+    table = payment_table(spark, f"{root}/payments")
+    table.append(star.first_deliveries(deliveries.filter(early)))
+    batch = deliveries.filter(~early)
+    written = _write_and_read(star.guarded_append(table.read(keys=batch), batch, t.cards(), t.merchants(), t.cardholders()),
+                              f"{root}/status")
+    table.append(star.first_deliveries(batch).join(
+        written.filter(F.col("status") == "inserted").select("id"), "id", "left_semi"))
     return written
 
 

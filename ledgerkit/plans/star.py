@@ -54,12 +54,11 @@ def first_deliveries(payments: DataFrame) -> DataFrame:
     return _delivery_rank(payments, latest=False).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_latest(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
+def merge_latest(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Upsert: new ids are inserted, and an id's row is replaced by a delivery
     with a later ``loaded_at``. Re-running with the same deliveries, or
     applying them in ``loaded_at`` order in several batches, gives the same table."""
-    rows = deliveries if current is None else current.unionByName(deliveries)
-    return _delivery_rank(rows, latest=True).filter(F.col("_rn") == 1).drop("_rn")
+    return _delivery_rank(current.unionByName(deliveries), latest=True).filter(F.col("_rn") == 1).drop("_rn")
 
 
 @dataclass

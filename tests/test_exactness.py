@@ -54,7 +54,7 @@ def test_final_newline_adds_no_line(spark, tmp_path):
 def test_appended_table_has_unique_ids(spark, odd_dir):
     jobs.payments_guarded_append(spark, odd_dir)
     folder = jobs.output_dir(spark, "guarded_append", fresh=False)
-    written = spark.read.parquet(f"{folder}/*/payments")
+    written = spark.read.parquet(f"{folder}/*/payments/rows/*/*")
     repeated = written.groupBy(F.col("_metadata.file_path").substr(1, len(folder) + 30), "id").count().filter("count > 1")
     assert repeated.isEmpty()
 

@@ -62,13 +62,11 @@ def test_upsert_in_batches_equals_one_merge(spark, tmp_path):
             _delivery("c", t[3], 30), _delivery("b", t[4], 21), _delivery("b", t[4], 21),
             _delivery("a", t[5], 12)]
     deliveries = _frame(spark, rows)
-    once = star.merge_latest(None, deliveries)
-    previous = None
-    for i, (lo, hi) in enumerate([(0, 3), (3, 5), (5, 7)]):
-        path = str(tmp_path / f"current-v{i}")
-        jobs.upsert_payments(spark, _frame(spark, rows[lo:hi]), previous, path)
-        previous = path
-    again = jobs.upsert_payments(spark, deliveries, previous, str(tmp_path / "current-again"))
+    once = star.merge_latest(deliveries.limit(0), deliveries)
+    table = jobs.payment_table(spark, str(tmp_path / "current"))
+    for lo, hi in [(0, 3), (3, 5), (5, 7)]:
+        jobs.upsert_payments(table, _frame(spark, rows[lo:hi]))
+    again = jobs.upsert_payments(table, deliveries)
     got = sorted(tuple(r) for r in again.select("id", "amount", "declined").collect())
     exp = sorted(tuple(r) for r in once.select("id", "amount", "declined").collect())
     assert got == exp
