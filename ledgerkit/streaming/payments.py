@@ -1,16 +1,15 @@
 """Continuous ingestion of payment deliveries with Structured Streaming.
 
 ``start_payment_stream`` runs a streaming query over any stream of payment
-deliveries arriving in ``loaded_at`` order. Each micro-batch, in
-``foreachBatch``:
+deliveries arriving in ``loaded_at`` order:
 
-1. keeps the earliest delivery of every id within the batch;
-2. drops ids already written by earlier batches (anti-join against the fact
-   table, pruned to earlier ``batch_id`` partitions);
-3. writes the new fact rows, the batch's deltas (payments per month, count
-   and total per merchant and day, payments per user: one ``GROUPING SETS``
-   aggregate, so one pass and one write), and alerts for users whose running
-   count crosses a threshold in this batch.
+1. each micro-batch keeps the earliest delivery of every id within itself;
+2. ids seen in earlier micro-batches are dropped by a keyed state store that
+   the stream keeps on disk (RocksDB) and checkpoints by its changes;
+3. ``process_batch`` writes the new fact rows, the batch's deltas (payments per
+   month, count and total per merchant and day, payments per user: one
+   ``GROUPING SETS`` aggregate, so one pass and one write), and alerts for
+   users whose running count crosses a threshold in this batch.
 
 Every output table is partitioned by ``batch_id`` and written with dynamic
 partition overwrite, so re-running a batch after a failure replaces only
@@ -18,22 +17,34 @@ that batch's own partitions instead of adding to them; the checkpoint then resum
 committed batch. Nothing is dropped for lateness: late payments simply add
 to the deltas of the batch that brought them, and readers sum the deltas.
 
-Scale notes: the per-batch check reads only the ``id`` column of earlier fact
-partitions and probes it with the batch's ids (a semi-join whose small side
-is the batch), so the history is scanned, not shuffled; the user counts before a batch come from the per-batch user
-deltas restricted to the batch's users; each batch writes three tables.
+Scale notes: a micro-batch reads no earlier fact rows. A user's count before a
+batch comes from the last snapshot of all users' counts, written every
+``SNAPSHOT_EVERY`` batches, and the deltas since, so its cost does not grow
+with the number of batches behind it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.functions.dates import month_start
+from ledgerkit.session import ship_by_value
 
 ALERT_THRESHOLD = 80
+SNAPSHOT_EVERY = 50
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Schemas of the maintained tables (``fact`` has the payment columns plus batch_id).
 # ``deltas`` holds one grouping set per ``kind``: 'month' (month), 'merchant_day'
 # (business_id, day) and 'user' (user_id), each with a count and an amount total.
@@ -41,6 +52,7 @@ SCHEMAS = {
     "deltas": ("kind string, month date, business_id string, day date, user_id bigint, n bigint, "
                "total decimal(28,2), batch_id bigint"),
     "alerts": "user_id bigint, crossed_at timestamp_ntz, batch_id bigint",
+    "user_counts": "user_id bigint, n bigint, batch_id bigint",
 }
 
 
@@ -59,11 +71,16 @@ def _read_table(spark: SparkSession, root: str, table: str, schema: str | None =
         raise
 
 
-def _read_earlier(spark: SparkSession, root: str, table: str, batch_id: int,
-                  schema: str | None = None) -> DataFrame | None:
-    """Rows of ``table`` written by batches before ``batch_id``."""
-    df = _read_table(spark, root, table, schema)
-    return None if df is None else df.filter(F.col("batch_id") < batch_id)
+def _read_batches(spark: SparkSession, root: str, table: str, batches: range) -> DataFrame:
+    """Rows of ``table`` written by some batches; only their folders are opened."""
+    numbers = ",".join(map(str, batches))
+    try:
+        return (spark.read.schema(SCHEMAS[table]).option("basePath", _path(root, table))
+                .parquet(f"{_path(root, table)}/batch_id={{{numbers}}}"))
+    except AnalysisException as exc:
+        if not numbers or "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], SCHEMAS[table])
+        raise
 
 
 def _write_batch(df: DataFrame, root: str, table: str) -> None:
@@ -71,38 +88,52 @@ def _write_batch(df: DataFrame, root: str, table: str) -> None:
        .partitionBy("batch_id").parquet(_path(root, table)))
 
 
-def first_deliveries_in_batch(batch: DataFrame) -> DataFrame:
-    """The earliest delivery of each id in the batch (remaining ties by the whole row)."""
-    order = [F.col("loaded_at").asc_nulls_last()] + [
-        F.col(c).asc_nulls_first() for c in sorted(batch.columns) if c not in ("id", "loaded_at")]
-    w = Window.partitionBy("id").orderBy(*order)
-    return batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def process_batch(batch: DataFrame, batch_id: int, root: str,
-                  threshold: int = ALERT_THRESHOLD) -> None:
-    """Apply one micro-batch of deliveries to the tables under ``root``."""
-    spark = batch.sparkSession
-    candidates = first_deliveries_in_batch(batch)
-    seen = _read_earlier(spark, root, "fact", batch_id, "id string, batch_id bigint")
-    if seen is not None:
-        # Look the batch's ids up in the history rather than the other way
-        # round: the batch side is small, so the semi-join can broadcast it
-        # and only scan the earlier ids; the anti-join then meets a small set.
-        already = seen.select("id").join(candidates.select("id"), "id", "left_semi")
-        candidates = candidates.join(already, "id", "left_anti")
-    new = candidates.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+def earliest_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the earliest delivery of each id in a task (remaining
+    ties by the other columns in name order, NULLs first)."""
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([*(kept.to_batches() if kept else []), batch])
+        ties = sorted(c for c in rows.column_names if c not in ("id", "loaded_at"))
+        keyed = rows.append_column("_undated", pc.is_null(rows["loaded_at"]).cast(pa.int8()))
+        order = pc.sort_indices(keyed, [(c, "ascending") for c in ("id", "_undated", "loaded_at", *ties)], null_placement="at_start")
+        rows = rows.take(order)
+        ids = rows["id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        kept = rows.filter(pa.array(np.append(True, ids[1:] != ids[:-1])[: len(ids)]))
+    if kept is not None:
+        yield from kept.to_batches()
+
+
+def new_payments(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of every id of a stream; later ones are dropped, however late they come."""
+    return (deliveries.repartition("id").mapInArrow(earliest_deliveries, deliveries.schema)
+            .dropDuplicates(["id"]))
+
+
+def user_counts(spark: SparkSession, root: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Payments of every user in the batches before ``batch_id``, from the last snapshot and the deltas since."""
+    snapshot = batch_id - batch_id % every
+    since = _read_batches(spark, root, "deltas", range(snapshot, batch_id)).filter(F.col("kind") == "user")
+    return (_read_batches(spark, root, "user_counts", range(snapshot, snapshot + 1)).select("user_id", "n")
+            .unionByName(since.select("user_id", "n")).groupBy("user_id").agg(F.sum("n").alias("n")))
+
+
+def process_batch(new: DataFrame, batch_id: int, root: str, threshold: int = ALERT_THRESHOLD,
+                  every: int = SNAPSHOT_EVERY) -> None:
+    """Apply one micro-batch of new payments to the tables under ``root``."""
+    spark = new.sparkSession
+    new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
         _write_batch(new, root, "fact")
         _write_batch(batch_deltas(new), root, "deltas")
+        if batch_id and batch_id % every == 0:
+            before = user_counts(spark, root, batch_id - 1, every).unionByName(
+                _read_batches(spark, root, "deltas", range(batch_id - 1, batch_id)).filter(F.col("kind") == "user")
+                .select("user_id", "n")).groupBy("user_id").agg(F.sum("n").alias("n"))
+            _write_batch(before.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, "user_counts")
         users = new.filter(F.col("user_id").isNotNull())
-        deltas = _read_earlier(spark, root, "deltas", batch_id)
-        before = None if deltas is None else deltas.filter(F.col("kind") == "user")
-        batch_users = users.select("user_id").distinct()
-        prior = (before.join(batch_users, "user_id", "left_semi")
-                       .groupBy("user_id").agg(F.sum("n").alias("_prior"))
-                 if before is not None else
-                 spark.createDataFrame([], "user_id bigint, _prior bigint"))
+        prior = (user_counts(spark, root, batch_id, every).join(users.select("user_id").distinct(), "user_id", "left_semi")
+                 .withColumnRenamed("n", "_prior"))
         # Only a user's first threshold + 1 rows of the batch can be the one
         # that crosses; the literal limit lets Spark keep at most that many
         # rows per user before shuffling.
@@ -144,13 +175,22 @@ def start_payment_stream(deliveries: DataFrame, root: str, checkpoint: str,
     ``checkpoint`` keeps the stream's progress; restarting with the same
     checkpoint resumes after the last committed micro-batch.
     """
-    writer = (deliveries.writeStream
+    spark = deliveries.sparkSession
+    writer = (new_payments(deliveries).writeStream
               .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root, threshold))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # A query keeps the settings it starts with; other queries keep theirs.
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    try:
+        for name, value in STATE_STORE.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 # --------------------------------------------------------------------------
@@ -188,3 +228,6 @@ def heavy_user_alerts(spark: SparkSession, root: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("n_payments"))
     alerts = _read(spark, root, "alerts").select("user_id", "crossed_at")
     return alerts.join(counts, "user_id").select("user_id", "n_payments", "crossed_at")
+
+
+ship_by_value(__name__)

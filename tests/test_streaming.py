@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
-import uuid
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -37,10 +36,20 @@ def _deliveries():
     return rows
 
 
-def _batches(spark, rows, n):
+def _stream(spark, rows, n, folder, run=True):
+    """The tables of a stream that takes the rows in ``n`` micro-batches."""
     rows = sorted(rows, key=lambda r: (r[-1], r[0]))
     size = -(-len(rows) // n)
-    return [spark.createDataFrame(rows[i:i + size], SCHEMA) for i in range(0, len(rows), size)]
+    for i in range(0, len(rows), size):
+        path = f"{folder}/landing/part-{i:03d}.parquet"
+        spark.createDataFrame(rows[i:i + size], SCHEMA).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    source = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1) \
+                  .option("recursiveFileLookup", True).parquet(f"{folder}/landing")
+    if run:
+        stream.start_payment_stream(source, f"{folder}/tables", f"{folder}/checkpoint", threshold=2).awaitTermination()
+    return source, f"{folder}/tables"
 
 
 def _snapshot(spark, root):
@@ -51,13 +60,11 @@ def _snapshot(spark, root):
 
 
 def test_batches_apply_once_and_rerun_safely(spark, tmp_path):
-    root = str(tmp_path / "tables")
-    batches = _batches(spark, _deliveries(), 4)
-    for i, b in enumerate(batches):
-        stream.process_batch(b, i, root, threshold=2)
+    _, root = _stream(spark, _deliveries(), 4, str(tmp_path))
     first = _snapshot(spark, root)
-    stream.process_batch(batches[1], 1, root, threshold=2)   # a batch re-executed after a failure
-    stream.process_batch(batches[3], 3, root, threshold=2)
+    for batch_id in (1, 3):                                    # batches re-executed after a failure
+        rows = spark.read.parquet(f"{root}/fact").filter(F.col("batch_id") == batch_id).drop("batch_id").collect()
+        stream.process_batch(spark.createDataFrame(rows, SCHEMA), batch_id, root, threshold=2)
     assert _snapshot(spark, root) == first
     fact, monthly, daily, alerts = first
     assert [r[0] for r in fact] == ["late", "p0", "p1", "p2", "p3", "p4", "p5", "x"]
@@ -68,32 +75,39 @@ def test_batches_apply_once_and_rerun_safely(spark, tmp_path):
 
 
 def test_same_result_for_any_batch_size(spark, tmp_path):
-    results = []
-    for n in (1, 3, 7):
-        root = str(tmp_path / f"t{n}")
-        for i, b in enumerate(_batches(spark, _deliveries(), n)):
-            stream.process_batch(b, i, root, threshold=2)
-        results.append(_snapshot(spark, root))
+    results = [_snapshot(spark, _stream(spark, _deliveries(), n, str(tmp_path / f"t{n}"))[1]) for n in (1, 3, 7)]
     assert results[0] == results[1] == results[2]
 
 
 def test_stop_and_restart_from_checkpoint(spark, tmp_path):
-    landing = str(tmp_path / "landing")
-    rows = sorted(_deliveries(), key=lambda r: (r[-1], r[0]))
-    for i in range(0, len(rows), 2):
-        path = f"{landing}/part-{i:03d}.parquet"
-        spark.createDataFrame(rows[i:i + 2], SCHEMA).coalesce(1).write.parquet(path)
-        for f in os.listdir(path):
-            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
-    source = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1) \
-                  .option("recursiveFileLookup", True).parquet(landing)
-    root, ckpt = str(tmp_path / "tables"), str(tmp_path / f"ckpt-{uuid.uuid4().hex}")
+    source, root = _stream(spark, _deliveries(), 5, str(tmp_path), run=False)
+    ckpt = str(tmp_path / "checkpoint")
     q = stream.start_payment_stream(source, root, ckpt, threshold=2)
     while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < 1):
         time.sleep(0.2)
     q.stop()                                                   # stop part-way
     stream.start_payment_stream(source, root, ckpt, threshold=2).awaitTermination()
-    expected_root = str(tmp_path / "expected")
-    stream.process_batch(spark.createDataFrame(rows, SCHEMA), 0, expected_root, threshold=2)
-    assert _snapshot(spark, root) == _snapshot(spark, expected_root)
+    expected = _stream(spark, _deliveries(), 1, str(tmp_path / "expected"))[1]
+    assert _snapshot(spark, root) == _snapshot(spark, expected)
     assert stream.ingested_payments(spark, root).groupBy("id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_user_counts_read_few_batches_however_many_came_before(spark, tmp_path):
+    """Made-up payments: one a batch, all of one user; the seventh crosses the threshold."""
+    root, t0 = str(tmp_path / "tables"), dt.datetime(2024, 1, 1)
+    for i in range(9):
+        t = t0 + dt.timedelta(days=i)
+        stream.process_batch(spark.createDataFrame([_row(f"p{i}", 7, t, t, "1.00")], SCHEMA), i, root, threshold=6, every=3)
+    for i in range(1, 9):
+        counts = stream.user_counts(spark, root, i, every=3)
+        assert [tuple(r) for r in counts.collect()] == [(7, i)]
+        assert len({f.split("batch_id=")[0] + f.split("batch_id=")[1][:1] for f in counts.inputFiles()}) <= 3
+    assert [r.crossed_at for r in stream.heavy_user_alerts(spark, root).collect()] == [t0 + dt.timedelta(days=6)]
+
+
+def test_the_earliest_delivery_of_a_batch_wins(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [_row("a", 1, t, t + dt.timedelta(hours=h), amount) for h, amount in ((3, "3"), (1, "2"), (1, None), (2, "1"))]
+    rows += [_row("b", 1, t, None, "1"), _row("b", 1, t, t, "9")]
+    kept = spark.createDataFrame(rows, SCHEMA).repartition("id").mapInArrow(stream.earliest_deliveries, SCHEMA).collect()
+    assert sorted((r.id, r.amount) for r in kept) == [("a", None), ("b", Decimal("9.00"))]
