@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,14 +145,37 @@ def _binary(rows: np.ndarray) -> pa.Array:
         pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
 
 
+def with_several(sets: DataFrame, owner: str) -> Broadcast:
+    """A bitmap of the signatures that rows with different values of ``owner`` have."""
+    several = (sets.select(owner, F.explode("signatures").alias("signature")).groupBy("signature")
+               .agg(F.min(owner).alias("least"), F.max(owner).alias("most")).filter("least <> most"))
+    return hash_bitmap(several, "signature", BITMAP_BITS)
+
+
+def comparable_sets(described: DataFrame) -> DataFrame:
+    """Each set once, with only those signatures that other sets have too; sets without any are left out."""
+    bitmap = with_several(described, "key")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("signatures")
+            signature = column.flatten().to_numpy()
+            kept = may_contain(bitmap.value, signature.view(np.uint64))
+            first = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])]
+            left = batch.select(["n", "key", "sketch"])
+            rows = pa.RecordBatch.from_arrays([*left.columns, lists(signature[kept], first)], names=[*left.schema.names, "signatures"])
+            yield rows.filter(pa.array(np.diff(first) > 0))
+
+    return (described.select("n", "key", "sketch", "signatures")
+            .mapInArrow(run, "n int, key long, sketch binary, signatures array<long>").dropDuplicates(["key"]))
+
+
 def shared_signatures(sets: DataFrame, few: int | None = None) -> DataFrame:
     """A row for every signature that sets of several components have: ``signature``, ``key``, ``component``, ``n``, ``sketch``.
 
     With ``few``, only the first so many of a set, which are chosen alike for all sets.
     """
-    several = (sets.select("component", F.explode("signatures").alias("signature")).groupBy("signature")
-               .agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most"))
-    bitmap = hash_bitmap(several, "signature", BITMAP_BITS)
+    bitmap = with_several(sets, "component")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,7 +323,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     described = cut_lineage(describe_sets(texts, common_shingles(texts)))
-    sets = cut_lineage(described.filter(F.size("signatures") > 0).drop("doc_id").dropDuplicates(["key"]))
+    sets = cut_lineage(comparable_sets(described))
     near = shared_signatures(sets.withColumn("component", F.col("key")), few=6)
     links = cut_lineage(linked(texts, likely_pairs(near, star=True)))
     groups = cut_lineage(connected_components(links, "a", "b"))
