@@ -9,11 +9,11 @@ corpus is unique. Exact copies of whole texts are compared only once.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from ledgerkit.session import cut_lineage
 LENGTH = 400
 ANCHOR = 320
 BITMAP_BITS = 27
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -60,7 +60,7 @@ def suspects(data: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Small batches with the bytes of their texts."""
-    for batch in slices(batches, limit=4 << 20):
+    for batch in slices(batches, limit=1 << 20):
         data, offsets = buffers(batch.column("text"))
         yield batch, [data[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
 
@@ -70,8 +70,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Every row of ``docs`` (``doc_id``, ``text``) is judged on the input as it
     is, its own repetitions included. NULL texts are empty and keep nothing.
+    Repeated rows are copies of each other and have a result each.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Rows that are equal in both columns share a ``row`` and, being copies, a result.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in each_text(batches):
@@ -95,9 +97,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return named.mapInArrow(run, named.schema)
 
     maybe = having(True).join(copies, "name", "left")
-    single = having(False).select("doc_id", "text").union(
-        maybe.filter("first is null or first = doc_id").select("doc_id", "text"))
-    whole = maybe.filter("copies > 1").select("doc_id", F.lit(True).alias("whole"))
+    single = having(False).select("row", "text").union(
+        maybe.filter("first is null or first = doc_id").select("row", "text"))
+    whole = maybe.filter("copies > 1").select("row", F.lit(True).alias("whole")).distinct()
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(4, int(size // PART_BYTES).bit_length())
@@ -105,37 +107,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, parts in each_text(batches):
             rows = []
-            for doc_id, data in zip(batch.column("doc_id").to_pylist(), parts):
+            for row, data in zip(batch.column("row").to_pylist(), parts):
                 _, hashes = suspects(data, bitmap.value)
                 part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
-                rows += [(p, doc_id, hashes[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                rows += [(p, row, hashes[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "doc_id", "hashes"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "row", "hashes"])
 
     def match(group: pa.Table) -> pa.Table:
-        own = group.column("hashes").to_pylist()
-        hashes = np.frombuffer(b"".join(own), np.uint64)
+        hashes = np.concatenate([buffers(own)[0] for own in group.column("hashes").chunks]).view(np.uint64)
         order = np.argsort(hashes)
-        same = hashes[order[1:]] == hashes[order[:-1]]
+        same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
         again = np.zeros(len(hashes), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
-        ends = np.cumsum([len(h) // 8 for h in own])
-        flags = [np.packbits(f).tobytes() if f.any() else None for f in np.split(again, ends[:-1])]
-        found = pa.table({"doc_id": group.column("doc_id"), "part": group.column("part"), "flags": pa.array(flags, pa.binary())})
-        return found.filter(found.column("flags").is_valid())
-
-    flags = (single.mapInArrow(emit, "part long, doc_id long, hashes binary").groupBy("part")
-             .applyInArrow(match, "doc_id long, part long, flags binary")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("part", "flags")).alias("flags")))
+        again[order[same]] = again[order[same + 1]] = True
+        del hashes, order, same
+        first = np.concatenate([[0], np.cumsum(pc.binary_length(group.column("hashes")).to_numpy() // 8)])
+        hit = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(again)])[first]))
+        flags = [np.packbits(again[a:b]).tobytes() for a, b in zip(first[hit], first[hit + 1])]
+        found = group.select(["row", "part"]).take(pa.array(hit))
+        return found.append_column("flags", pa.array(flags, pa.binary()))
+
+    flags = (single.mapInArrow(emit, "part long, row long, hashes binary").groupBy("part")
+             .applyInArrow(match, "row long, part long, flags binary")
+             .groupBy("row").agg(F.collect_list(F.struct("part", "flags")).alias("flags")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, parts in each_text(batches):
             removed, kept = [], []
-            for data, found, whole in zip(parts, batch.column("flags").to_pylist(), batch.column("whole").to_pylist()):
+            for data, found, is_copy in zip(parts, batch.column("flags").to_pylist(), batch.column("whole").to_pylist()):
                 depth = np.zeros(len(data) + 1, np.int32)
-                if whole:
+                if is_copy:
                     depth[0] += 1
                 elif found:
                     at, hashes = suspects(data, bitmap.value)
@@ -152,5 +155,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield per_text(batch, doc_id=batch.column("doc_id"), n_bytes=np.array([len(d) for d in parts], np.int64),
                            removed=pa.array(removed, pa.list_(pa.int64())), kept=pa.array(kept, pa.binary()))
 
-    return (texts.join(flags, "doc_id", "left").join(whole, "doc_id", "left")
+    return (texts.join(flags, "row", "left").join(whole, "row", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, removed array<long>, kept binary"))

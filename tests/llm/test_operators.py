@@ -238,3 +238,10 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 130)}}
+
+
+def test_repeated_rows_have_one_result_each(spark):
+    text, other = " ".join(prose(120)), " ".join(prose(120))
+    docs = spark.createDataFrame([(1, text, ""), (1, text, ""), (2, other, ""), (None, "short", ""), (None, "short", ""), (2, "x", "")], DOCS)
+    found = sorted(((r.doc_id or 0, r.n_bytes, bytes(r.kept).decode()) for r in repeats.remove_repeats(docs).collect()))
+    assert found == sorted([(0, 5, "short")] * 2 + [(1, len(text), "")] * 2 + [(2, len(other), other), (2, 1, "x")])
