@@ -25,6 +25,8 @@ LENGTH = 400
 ANCHOR = 320
 BITMAP_BITS = 27
 PART_BYTES = 16 << 20
+# Places where a short run occurs, from which on the runs around it are compared in many tasks.
+HOT = 10_000
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -51,11 +53,22 @@ def anchors(data: np.ndarray) -> np.ndarray:
     return short[short == sliding(chosen, width, np.maximum)]
 
 
-def suspects(data: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the runs whose representative may occur elsewhere."""
+def suspects(data: np.ndarray, repeated: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of a text whose representative may occur elsewhere, in packets of neighbours with one representative.
+
+    Returns all their hashes, and for each packet its first hash, the start of
+    its first run and a key. Equal runs are in packets with equal keys; runs
+    with a hot representative are packets by themselves, with their own hash as key.
+    """
     short, long = window_hashes(data, ANCHOR, LENGTH)
-    at = np.flatnonzero(may_contain(bitmap, sliding(short, LENGTH - ANCHOR + 1, np.minimum)))
-    return at, long[at]
+    representative = sliding(short, LENGTH - ANCHOR + 1, np.minimum)
+    at = np.flatnonzero(may_contain(repeated, representative))
+    hashes, representative = long[at], representative[at]
+    common = may_contain(hot, representative)
+    new = np.ones(len(at), bool)
+    new[1:] = (representative[1:] != representative[:-1]) | (np.diff(at) > 1) | common[1:]
+    first = np.flatnonzero(new)
+    return hashes, first, at[first], np.where(common, hashes, representative)[first]
 
 
 def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -83,7 +96,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["anchor", "n"])
 
     repeated = (texts.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1"))
-    bitmap = hash_bitmap(repeated, "anchor", BITMAP_BITS)
+    repeated = cut_lineage(repeated)
+    bitmap, hot = hash_bitmap(repeated, "anchor", BITMAP_BITS), hash_bitmap(repeated.filter(F.col("n") > HOT), "anchor")
 
     # Of texts that are equal as a whole, one stands for all; only texts that may have copies are moved.
     named = texts.filter(F.octet_length("text") >= LENGTH).withColumn("name", F.xxhash64("text"))
@@ -106,15 +120,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, parts in each_text(batches):
-            rows = []
+            found = []
             for row, data in zip(batch.column("row").to_pylist(), parts):
-                _, hashes = suspects(data, bitmap.value)
-                part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange((1 << bits) + 1))
-                rows += [(p, row, hashes[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "row", "hashes"])
+                hashes, first, start, key = suspects(data, bitmap.value, hot.value)
+                if len(first):
+                    edges = np.append(first, len(hashes)).astype(np.int32) * np.int32(8)
+                    packets = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(edges), pa.py_buffer(hashes)])
+                    part = (key >> np.uint64(64 - bits)).astype(np.int64)
+                    found.append(pa.record_batch({"part": part, "row": np.full(len(first), row), "start": start, "hashes": packets}))
+            if found:
+                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
     def match(group: pa.Table) -> pa.Table:
         hashes = np.concatenate([buffers(own)[0] for own in group.column("hashes").chunks]).view(np.uint64)
@@ -126,12 +141,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         first = np.concatenate([[0], np.cumsum(pc.binary_length(group.column("hashes")).to_numpy() // 8)])
         hit = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(again)])[first]))
         flags = [np.packbits(again[a:b]).tobytes() for a, b in zip(first[hit], first[hit + 1])]
-        found = group.select(["row", "part"]).take(pa.array(hit))
+        found = group.select(["row", "start"]).take(pa.array(hit))
         return found.append_column("flags", pa.array(flags, pa.binary()))
 
-    flags = (single.mapInArrow(emit, "part long, row long, hashes binary").groupBy("part")
-             .applyInArrow(match, "row long, part long, flags binary")
-             .groupBy("row").agg(F.collect_list(F.struct("part", "flags")).alias("flags")))
+    flags = (single.mapInArrow(emit, "part long, row long, start long, hashes binary").groupBy("part")
+             .applyInArrow(match, "row long, start long, flags binary")
+             .groupBy("row").agg(F.collect_list(F.struct("start", "flags")).alias("flags")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, parts in each_text(batches):
@@ -141,11 +156,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 if is_copy:
                     depth[0] += 1
                 elif found:
-                    at, hashes = suspects(data, bitmap.value)
-                    part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                    for row in found:
-                        mine = at[part == row["part"]]
-                        mine = mine[np.unpackbits(np.frombuffer(row["flags"], np.uint8), count=len(mine)).astype(bool)]
+                    for packet in found:
+                        mine = packet["start"] + np.flatnonzero(np.unpackbits(np.frombuffer(packet["flags"], np.uint8)))
                         depth[mine] += 1
                         depth[mine + LENGTH] -= 1
                 gone = np.cumsum(depth[:-1]) > 0

@@ -121,7 +121,9 @@ def test_one_row_stays_of_a_row_repeated_with_its_id(spark):
     assert sorted(r.doc_id for r in ngram_join.one_of_each(docs).collect()) == [1, 3, 4]
 
 
-def test_repeated_passages_match_brute_force(spark, odd_docs):
+@pytest.mark.parametrize("hot", [repeats.HOT, 0])
+def test_repeated_passages_match_brute_force(spark, odd_docs, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT", hot)
     passage = " ".join(prose(120))
     rows = [(100, "a " + passage + " b", ""), (101, "c " + passage[:450], ""), (102, passage[:399], "")]
     docs = spark.createDataFrame(rows, DOCS).union(odd_docs.filter("doc_id < 6 or doc_id = 8"))
