@@ -104,15 +104,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = cut_lineage(named.groupBy("name").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1"))
     copied = hash_bitmap(copies, "name")
 
-    def having(copy: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(may_contain(copied.value, batch.column("name").to_numpy().view(np.uint64)) == copy))
-        return named.mapInArrow(run, named.schema)
-
-    maybe = having(True).join(copies, "name", "left")
-    single = having(False).select("row", "text").union(
-        maybe.filter("first is null or first = doc_id").select("row", "text"))
+    def may_be_copy(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array(may_contain(copied.value, batch.column("name").to_numpy().view(np.uint64)))
+
+    def copies_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(may_be_copy(batch))
+
+    maybe = named.mapInArrow(copies_only, named.schema).join(copies, "name", "left")
+    chosen = maybe.filter("first is null or first = doc_id").select("row", "text")
     whole = maybe.filter("copies > 1").select("row", F.lit(True).alias("whole")).distinct()
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -131,6 +131,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if found:
                 yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
+    def emit_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return emit(batch.filter(pc.invert(may_be_copy(batch))) for batch in batches)
+
     def match(group: pa.Table) -> pa.Table:
         hashes = np.concatenate([buffers(own)[0] for own in group.column("hashes").chunks]).view(np.uint64)
         order = np.argsort(hashes)
@@ -144,7 +147,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found = group.select(["row", "start"]).take(pa.array(hit))
         return found.append_column("flags", pa.array(flags, pa.binary()))
 
-    flags = (single.mapInArrow(emit, "part long, row long, start long, hashes binary").groupBy("part")
+    packets = "part long, row long, start long, hashes binary"
+    flags = (named.select("name", "row", "text").mapInArrow(emit_others, packets).union(chosen.mapInArrow(emit, packets)).groupBy("part")
              .applyInArrow(match, "row long, start long, flags binary")
              .groupBy("row").agg(F.collect_list(F.struct("start", "flags")).alias("flags")))
 
