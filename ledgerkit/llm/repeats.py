@@ -24,7 +24,7 @@ from ledgerkit.session import cut_lineage
 LENGTH = 400
 ANCHOR = 320
 BITMAP_BITS = 27
-PART_BYTES = 16 << 20
+PART_BYTES = 2 << 20
 # Places where a short run occurs, from which on the runs around it are compared in many tasks.
 HOT = 10_000
 
