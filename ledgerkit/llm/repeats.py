@@ -25,8 +25,9 @@ LENGTH = 400
 ANCHOR = 320
 BITMAP_BITS = 27
 PART_BYTES = 2 << 20
-# Places where a short run occurs, from which on the runs around it are compared in many tasks.
-HOT = 10_000
+# Of runs whose representative occurs more than HOT times, longer runs are the
+# representatives, so that their comparison is spread over more tasks.
+HOT, LONG_ANCHOR = 10_000, 384
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -57,18 +58,20 @@ def suspects(data: np.ndarray, repeated: np.ndarray, hot: np.ndarray) -> tuple[n
     """The runs of a text whose representative may occur elsewhere, in packets of neighbours with one representative.
 
     Returns all their hashes, and for each packet its first hash, the start of
-    its first run and a key. Equal runs are in packets with equal keys; runs
-    with a hot representative are packets by themselves, with their own hash as key.
+    its first run and its representative.
     """
     short, long = window_hashes(data, ANCHOR, LENGTH)
     representative = sliding(short, LENGTH - ANCHOR + 1, np.minimum)
     at = np.flatnonzero(may_contain(repeated, representative))
     hashes, representative = long[at], representative[at]
     common = may_contain(hot, representative)
+    if common.any():
+        longer = sliding(window_hashes(data, LONG_ANCHOR)[0], LENGTH - LONG_ANCHOR + 1, np.minimum)
+        representative = np.where(common, longer[at], representative)
     new = np.ones(len(at), bool)
-    new[1:] = (representative[1:] != representative[:-1]) | (np.diff(at) > 1) | common[1:]
+    new[1:] = (representative[1:] != representative[:-1]) | (np.diff(at) > 1)
     first = np.flatnonzero(new)
-    return hashes, first, at[first], np.where(common, hashes, representative)[first]
+    return hashes, first, at[first], representative[first]
 
 
 def each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
