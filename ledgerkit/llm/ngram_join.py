@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.filters import hash_bitmap, may_contain
 from ledgerkit.llm.text import lists, mix, over_slices, per_text, shingles, words
-from ledgerkit.session import cut_lineage
+from ledgerkit.operators.mutate import write_new_table
+from ledgerkit.session import cut_lineage, output_dir
 
 WORDS = 5
 PERCENT = 80
@@ -348,7 +349,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Of rows that repeat both ``doc_id`` and ``text``, one stays.
     """
     groups = cut_lineage(group_documents(docs).select("doc_id", "component_id"))
-    others = groups.filter("doc_id <> component_id").select("doc_id")
+    # A written table has a known size, so that a short list of ids is sent to the texts and not the texts to the list.
+    others = write_new_table(groups.filter("doc_id <> component_id").select("doc_id"), output_dir(docs.sparkSession, "near_duplicates"))
     kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
     # Only texts whose id occurs again are compared, so the others need not move.
     again = cut_lineage(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
