@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ledgerkit.operators.mutate import write_new_table
 from ledgerkit.plans import payments as pay
 from ledgerkit.plans import sales, star
-from ledgerkit.plans import classifier, customers, history, landing, league, routes, scoring
+from ledgerkit.plans import classifier, customers, forecast, history, landing, league, routes, scoring
 from ledgerkit.plans import workforce as wf
 from ledgerkit.session import output_dir
 from ledgerkit.sources import files, schemas
@@ -553,6 +553,13 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.product_pairs(t.current_payments("product_ids"), t.products())
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that each product should sell in the last quarter of 2024, from the payments before it."""
+    t = Tables(spark, data_dir)
+    sold = sales.product_bridge(t.current_payments("product_ids", "timestamp"), ["timestamp"])
+    return forecast.product_demand_forecast(sold, t.products())
+
+
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.impossible_travel(
         Tables(spark, data_dir).current_payments("card_id", "timestamp", "lat", "longitude"))
