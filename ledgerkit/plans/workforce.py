@@ -28,7 +28,7 @@ from ledgerkit.functions.money import MONEY, parse_salary
 from ledgerkit.operators import profile, reshape, stats
 from ledgerkit.operators.common import check_consistency
 from ledgerkit.operators.relational import global_rank
-from ledgerkit.sources.files import write_csv
+from ledgerkit.sources.files import write_csv, write_csv_by_group
 from ledgerkit.sources.landing import documents
 from ledgerkit.sources.tables import SURVEY_DATA_COLUMNS
 
@@ -431,15 +431,11 @@ def write_group_report(employees: DataFrame, summary: DataFrame, root: str,
                        key: str = "grup_professional") -> dict[str, str]:
     """Per-group detail CSV folders and the summary CSV under ``root``.
 
-    Detail rows are written in one pass partitioned by a copy of ``key`` (the
-    key stays in the files); rows with a NULL key land in Spark's default
-    partition folder. No repartition by the key, so a large group is written
-    by many tasks instead of one.
+    The key stays in the detail files; rows with a NULL key land in Spark's
+    default partition folder.
     """
     paths = {"detail": f"{root}/detail", "summary": f"{root}/summary"}
-    (employees.withColumn("group_folder", F.col(key))
-     .write.mode("errorifexists").partitionBy("group_folder").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths["detail"]))
+    write_csv_by_group(employees, key, paths["detail"], "group_folder")
     write_csv(summary.coalesce(1), paths["summary"])
     return paths
 

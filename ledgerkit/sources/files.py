@@ -101,9 +101,13 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
 
 
 def write_csv_by_group(df: DataFrame, key: str, path: str, folder_column: str = "group") -> str:
-    """One CSV folder per distinct ``key`` (the key stays in the files), written
-    in a single pass; NULL keys go to Spark's default partition folder."""
-    (_flatten(df).withColumn(folder_column, F.col(key)).write.mode("errorifexists")
+    """One CSV folder per distinct ``key`` (the key stays in the files); NULL
+    keys go to Spark's default partition folder.
+
+    Rows are brought together by group first: small groups get one file each,
+    and a large group is split over tasks, so the number of files follows the
+    data's size and not the number of tasks."""
+    (_flatten(df).withColumn(folder_column, F.col(key)).hint("rebalance", folder_column).write.mode("errorifexists")
      .partitionBy(folder_column).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

@@ -89,6 +89,21 @@ def test_csv_round_trip_and_groups(spark, tmp_path):
     assert folders == ["group=G1", "group=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_files_by_group_follow_the_size_of_the_groups(spark, tmp_path):
+    rows = spark.range(200_000).repartition(20).selectExpr(
+        "IF(id % 100 < 90, 'large', concat('small ', id % 10)) AS grp", "sha(cast(id AS string)) AS value")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2m")
+    try:
+        files.write_csv_by_group(rows, "grp", str(tmp_path / "groups"))
+    finally:
+        spark.conf.set(size, before)
+    count = {p.name[len("group="):]: len(list(p.glob("*.csv"))) for p in (tmp_path / "groups").glob("group=*")}
+    assert count.pop("large") > 1 and len(count) == 10 and set(count.values()) == {1}
+    assert spark.read.option("header", True).csv(str(tmp_path / "groups")).count() == 200_000
+
+
 def test_text_lines_numbering(spark, tmp_path):
     _write(tmp_path / "a.txt", "one\r\ntwo\r\n\r\nfour")
     rows = read_text_lines(spark, str(tmp_path / "a.txt")).orderBy("line_no").collect()
