@@ -181,10 +181,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     size = vocabulary.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     total, distinct = size["n"] or 0, size["v"]
     top = vocabulary.filter(F.col("n") >= total / (1 << FREQUENT_BITS)).toPandas().sort_values("number")
-    sent = docs.sparkSession.sparkContext.broadcast((tree, top["number"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    sent = docs.sparkSession.sparkContext.broadcast((tuple(tree), top["number"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, count = sent.value
+        arrays, known, count = sent.value
+        tree = Tree(*arrays)
         rows = tree.rows()
         known, count = np.append(known, np.iinfo(np.int64).max), np.append(count, 0)
 
