@@ -89,7 +89,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of every document; a seventh of the ids is held out from training."""
     docs = table(spark, data_dir, "documents")
     held_out = remainder("doc_id", 7) == 2
-    return language_model.score_texts(docs, docs.filter(~held_out)).select(
+    return language_model.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

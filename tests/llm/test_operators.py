@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
@@ -10,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerkit.llm import (decontamination, language_model, ngram_join, packing, pii, quality, repeats, text, toxicity,
@@ -174,29 +176,74 @@ def test_classifiers_learn_and_score_odd_texts(spark, odd_docs, no_docs):
     assert {r.score for r in quality.score_quality(docs, quality.fit_quality(no_docs, labels)).collect()} == {0.5}
 
 
-def test_byte_probabilities_add_up_to_one():
-    sequence, first = language_model.byte_sequences(pa.array(["the cat the dog", None, "the end"]))
-    gram, count = np.unique(language_model.grams(sequence)[language_model.own(first)], return_counts=True)
-    tree = language_model.weigh(gram.astype(np.int64), count.astype(float))
-    assert np.allclose((10.0 ** tree.table).sum(1), 1, atol=1e-4)
-
-
-def test_rare_bytes_count_in_shorter_contexts(spark):
-    # Made-up texts: over a million common bytes, and rare ones that each occur in a different place.
-    texts = ["ab " * 400_000] + [f"{a}{b}@" for a in "cdefgh" for b in "cdefgh"]
-    tree = language_model.fit_tree(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    sequence, first = language_model.byte_sequences(pa.array(texts))
-    gram, count = np.unique(language_model.grams(sequence)[language_model.own(first)], return_counts=True)
-    whole = language_model.weigh(gram.astype(np.int64), count.astype(float))
-    assert all(np.array_equal(a, b) for a, b in zip(tree.contexts, whole.contexts, strict=True))
-    assert np.allclose(tree.table, whole.table, atol=1e-5)
+def plain_tree(sequences: list[bytes], context: bytes, byte: int) -> float:
+    """Probability of a byte under a context tree that is built one decision at a time."""
+    depth = language_model.DEPTH
+    answer = 1.0
+    for bit in range(8):
+        seen = [(s[-2 :: -1], s[-1] >> 7 - bit & 1) for s in sequences if s[-1] >> 8 - bit == byte >> 8 - bit]
+
+        def weigh(prefix: bytes) -> tuple[float, float]:
+            """Log probability of all outcomes after ``prefix`` (nearest byte first), and that a 1 follows."""
+            mine = [one for before, one in seen if before.startswith(prefix)]
+            a, b = mine.count(0), mine.count(1)
+            own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+            one = (b + 0.5) / (a + b + 1)
+            if len(prefix) == depth:
+                return own, one
+            longer = {before[: len(prefix) + 1] for before, _ in seen if before.startswith(prefix)}
+            below = {p: weigh(p) for p in longer}
+            whole = np.logaddexp(own, sum(w for w, _ in below.values())) - math.log(2)
+            share = math.exp(own - math.log(2) - whole)
+            after = context[::-1][: len(prefix) + 1]
+            return whole, share * one + (1 - share) * below[after][1] if after in below else one
+
+        one = weigh(b"")[1]
+        answer *= one if byte >> 7 - bit & 1 else 1 - one
+    return answer
+
+
+@pytest.mark.parametrize("block", [language_model.BLOCK, 1])
+def test_byte_probabilities_match_brute_force_and_add_up_to_one(spark, monkeypatch, block):
+    monkeypatch.setattr(language_model, "BLOCK", block)
+    sequence, first = language_model.byte_sequences(pa.array(["the cat the dog", None, "then the hat"]))
+    at = language_model.own(first)
+    depth = language_model.DEPTH
+    seen = [bytes(sequence[i : i + depth + 1]) for i in at.tolist()]
+    numbers = language_model.grams(sequence)[at].tolist()
+    contexts = [b"\n" * depth, b" the ", b"zzthe", b"zzzzz"]
+    asked = {int.from_bytes(c[::-1] + bytes([b])): (c, b) for c in contexts for b in range(256)}
+    rows = sorted({n: numbers.count(n) for n in [*asked, *numbers]}.items())
+    table = spark.createDataFrame(rows, "number long, n long").coalesce(1)
+    found = {r.number: 10**r.log for r in language_model.weigh_sequences(table).collect()}
+    for c in contexts:
+        assert sum(found[n] for n, (context, _) in asked.items() if context == c) == pytest.approx(1)
+    for number in [n for n, (_, b) in asked.items() if b in b"et \n~"]:
+        assert found[number] == pytest.approx(plain_tree(seen, *asked[number]), rel=1e-5)
 
 
 def test_language_model_scores_odd_texts(odd_docs, no_docs):
-    rows = {r.doc_id: r for r in language_model.score_texts(odd_docs, odd_docs).collect()}
+    rows = {r.doc_id: r for r in language_model.score_texts(odd_docs, F.lit(True)).collect()}
     assert rows[0].n_tokens == rows[1].n_tokens == 1 and rows[0].score == rows[1].score < 0
     assert rows[8].n_tokens == rows[8].n_known == 501
-    assert language_model.score_texts(odd_docs, no_docs).count() == odd_docs.count()
+    blank = {r.doc_id: r for r in language_model.score_texts(odd_docs, F.lit(False)).collect()}
+    assert len(blank) == len(rows) and blank[3].n_known == blank[3].train_tokens == 0
+    assert blank[3].score == pytest.approx(-5 * 8 * math.log10(2))  # "one", a space and the end
+    assert language_model.score_texts(no_docs, F.lit(True)).isEmpty()
+
+
+@pytest.mark.parametrize("bits", [language_model.FREQUENT_SEQUENCE, 0])
+def test_language_model_scores_repeated_rows_one_by_one(spark, monkeypatch, bits):
+    monkeypatch.setattr(language_model, "FREQUENT_SEQUENCE", bits)
+    monkeypatch.setattr(language_model, "FREQUENT_WORD", bits)
+    rows = [(1, "the cat the dog"), (1, "the cat the dog"), (1, "a hat"), (None, "the hat"), (None, "the hat"), (2, "new words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = language_model.score_texts(docs, ~F.col("doc_id").eqNullSafe(2)).collect()
+    seen = [w for i, t in rows if i != 2 for w in [*t.split(), ""]]
+    base = lambda t: sum(math.log10((seen.count(w) + 1) / (len(seen) + len(set(seen)) + 1)) for w in [*t.split(), ""])
+    plain = sorted((i or 0, len(t.split()) + 1, sum(w in seen for w in [*t.split(), ""]), len(seen), round(base(t), 9)) for i, t in rows)
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 9)) for r in found) == plain
+    assert len({(r.doc_id, r.n_tokens, round(r.score, 9)) for r in found}) == 4
 
 
 def test_search_finds_the_best_products(spark):
