@@ -26,7 +26,7 @@ from ledgerkit.session import cut_lineage
 DEPTH = 5
 END = 10
 # Byte sequences and words that make up at least one in so many (as powers of two) are looked up where the text is, others by a join.
-FREQUENT_SEQUENCE, FREQUENT_WORD = 21, 18
+FREQUENT_SEQUENCE, FREQUENT_WORD = 23, 18
 # Sequences that a task weighs at a time.
 BLOCK = 1 << 19
 
@@ -252,7 +252,9 @@ def frequent(table: DataFrame, total: int, bits: int, value: str) -> tuple[np.nd
 
 def look_up(numbers: np.ndarray, known: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value of each number (0 if it is not known), and which are known."""
-    at = np.searchsorted(known, numbers)
+    order = np.argsort(numbers)  # neighbours are found much faster one after another
+    at = np.zeros(len(numbers), np.int64)
+    at[order] = np.searchsorted(known, numbers[order])
     hit = known[at] == numbers
     return np.where(hit, value[at], 0), hit
 
