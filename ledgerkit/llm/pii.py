@@ -83,34 +83,41 @@ def traits(kind: str, value: Column) -> list[Column]:
     return [F.length(value) >= 16, F.length(value) >= 32, value.rlike("[A-Za-z]"), F.lit(kind == "number")]
 
 
+def text_hash() -> Column:
+    """What tells texts with the same ``doc_id`` apart; a NULL text counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """Every match of every pattern: its place, text, votes, traits, and whether it counts by itself.
 
     ``start`` and ``end`` are code points. They add up from the lengths of the
     matches and of the text between them, in a window over each text's own
-    matches, so a text with very many matches is no problem.
+    matches, so a text with very many matches is no problem. ``text_hash``
+    tells texts with the same ``doc_id`` apart; rows with both the same count once.
     """
     text = F.coalesce("text", F.lit(""))
     guard = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
-    numbered = docs.select("doc_id", text.alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    numbered = docs.select("doc_id", text_hash().alias("text_hash"), text.alias("text")).filter(F.col("text").rlike("[0-9@]"))
     found = numbered.select("*", *(
         F.when(guard.get(kind, F.lit(True)), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias(kind)
         for kind, pattern in PATTERNS.items()))
     some = found.filter(F.greatest(*(F.size(F.coalesce(kind, F.array())) for kind in PATTERNS)) > 0)
-    parts = some.select("doc_id", F.explode(F.array(*(
+    parts = some.select("doc_id", "text_hash", F.explode(F.array(*(
         F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"),
                  F.when(F.size(kind) > 0, F.split("text", pattern, -1)).alias("between"))
         for kind, pattern in PATTERNS.items()))).alias("m")).filter(F.size("m.value") > 0)
-    rows = parts.select("doc_id", "m.kind", F.posexplode(F.arrays_zip(
+    rows = parts.select("doc_id", "text_hash", "m.kind", F.posexplode(F.arrays_zip(
         F.col("m.value").alias("value"), F.slice("m.between", 1, F.size("m.value")).alias("before"),
         F.slice("m.between", 2, F.size("m.value")).alias("after"))).alias("i", "m")).select(
-            "doc_id", "kind", "i", "m.value", F.length("m.before").alias("gap"),
+            "doc_id", "text_hash", "kind", "i", "m.value", F.length("m.before").alias("gap"),
             F.right("m.before", F.lit(CONTEXT)).alias("before"), F.left("m.after", F.lit(CONTEXT)).alias("after"))
-    placed = rows.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(
-        Window.partitionBy("doc_id", "kind").orderBy("i"))).withColumn("start", F.col("end") - F.length("value"))
+    order = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("i")
+    once = rows.withColumn("again", F.lag("i").over(order).eqNullSafe(F.col("i"))).filter(~F.col("again"))
+    placed = once.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(order)).withColumn("start", F.col("end") - F.length("value"))
     by_kind = lambda make: F.coalesce(*(F.when(F.col("kind") == k, make(k)) for k in PATTERNS))
     return placed.select(
-        "doc_id", "kind", "start", "end", "value",
+        "doc_id", "text_hash", "kind", "start", "end", "value",
         by_kind(lambda k: F.array(*labelers(k, F.col("value"), F.col("before"), F.col("after")))).alias("votes"),
         by_kind(lambda k: F.array(*traits(k, F.col("value")))).alias("traits"),
         by_kind(lambda k: passes(k, F.col("value")) if k in BASE_PATTERNS else F.lit(False)).alias("certain"))
@@ -157,32 +164,37 @@ def accepted(model: SpanModel, votes: Column, held: Column) -> Column:
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """Personal data of every text: ``doc_id``, ``kind``, ``start``, ``end`` (exclusive), ``value``, ``certain``.
+    """Personal data of every text: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end`` (exclusive), ``value``, ``certain``.
 
-    NULL and empty texts have none. Spans of the added kinds that overlap a
+    NULL and empty texts have none. Rows that repeat a ``doc_id`` with its text
+    share one list of spans; other texts of that ``doc_id`` have their own, told
+    apart by ``text_hash()``. Spans of the added kinds that overlap a
     span of a base kind are left out.
     """
     spans = cut_lineage(candidates(docs))
     chosen = spans.filter(F.col("certain") | (
         F.col("kind").isin(*ADDED_PATTERNS) & accepted(fit_span_model(spans), F.col("votes"), F.col("traits"))))
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("certain"), F.desc("end"))
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("certain"), F.desc("end"))
     reach = F.max(F.when(F.col("certain"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     ahead = F.min(F.when(F.col("certain"), F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     return (chosen.withColumn("overlaps", (F.coalesce(reach, F.lit(0)) > F.col("start")) | F.coalesce(ahead < F.col("end"), F.lit(False)))
             .filter(F.col("certain") | ~F.col("overlaps"))
-            .select("doc_id", "kind", "start", "end", "value", "certain"))
+            .select("doc_id", "text_hash", "kind", "start", "end", "value", "certain"))
 
 
 def replace_matches(docs: DataFrame, pattern: str, guard: Column, shown) -> DataFrame:
-    """``docs`` with every match of ``pattern`` in ``text`` replaced by ``shown(match)`` or ``shown(match, number)``, where ``guard`` holds.
+    """``docs`` with every match of ``pattern`` in ``text`` replaced by ``shown(match, number, between)``, where ``guard`` holds.
 
-    ``shown`` may use ``_between``, the pieces of text around the matches.
+    ``between`` are the pieces of text around the matches.
     """
-    split = (docs.withColumn("_found", F.when(guard, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
-             .withColumn("_between", F.when(F.size("_found") > 0, F.split("text", pattern, -1))))
+    taken = max(map(len, docs.columns)) * "_"  # longer than any column's name, so none is lost
+    found, between = taken + "found", taken + "between"
+    split = (docs.withColumn(found, F.when(guard, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
+             .withColumn(between, F.when(F.size(found) > 0, F.split("text", pattern, -1))))
     joined = F.array_join(F.flatten(F.zip_with(
-        "_between", F.transform("_found", shown), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return split.withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))).drop("_found", "_between")
+        between, F.transform(found, lambda value, i: shown(value, i, F.col(between))),
+        lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    return split.withColumn("text", F.when(F.size(found) > 0, joined).otherwise(F.col("text"))).drop(found, between)
 
 
 def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -197,10 +209,10 @@ def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     order = ("email", "phone", "ip", "account", "secret", "card")
     pattern = "|".join(f"(?:{PATTERNS[kind]})" for kind in order)
 
-    def masked(value: Column, i: Column) -> Column:
+    def masked(value: Column, i: Column, between: Column) -> Column:
         """A match's kind if it is personal data, else the match itself."""
-        before = F.right(F.element_at("_between", (i + 1).cast("int")), F.lit(CONTEXT))
-        after = F.left(F.element_at("_between", (i + 2).cast("int")), F.lit(CONTEXT))
+        before = F.right(F.element_at(between, (i + 1).cast("int")), F.lit(CONTEXT))
+        after = F.left(F.element_at(between, (i + 2).cast("int")), F.lit(CONTEXT))
         certain = {"email": F.contains(value, F.lit("@")), "phone": F.startswith(value, F.lit("+")) & passes("phone", value),
                    "ip": F.contains(value, F.lit(".")) & passes("ip", value), "card": passes("card", value)}
         likely = {"account": value.rlike("^[A-Z]{2}[0-9]{2}"), "secret": value.rlike("[A-Za-z]"),
@@ -217,6 +229,6 @@ def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     # Phone numbers come last: one that ran into an address passes its check once the address is gone.
     for kind in ("email", "ip", "card", "phone"):
         guard = F.contains("text", F.lit({"email": "@", "ip": ".", "phone": "+"}.get(kind, "")))
-        docs = replace_matches(docs, PATTERNS[kind], guard, lambda value: F.when(
+        docs = replace_matches(docs, PATTERNS[kind], guard, lambda value, i, between: F.when(
             passes(kind, value), f"[{kind.upper()}]").otherwise(value))
     return docs

@@ -54,10 +54,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
     span = F.struct(order.alias("order"), "start", F.concat_ws(":", "kind", "start", "end").alias("span"))
     listed = lambda name: F.array_join(F.transform(F.array_sort(name), lambda s: s["span"]), ",")
-    found = pii.find_spans(docs).groupBy("doc_id").agg(
+    found = pii.find_spans(docs).groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
         *(F.count_if((F.col("kind") == k) & F.col("certain")).alias(f"n_{k}") for k in pii.BASE_PATTERNS),
         F.collect_list(F.when(F.col("certain"), span)).alias("base"), F.collect_list(span).alias("every"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    rows = docs.select("doc_id", pii.text_hash().alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    return rows.join(found, same, "left").select(
         "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in pii.BASE_PATTERNS),
         F.sha2(F.coalesce(listed("base"), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(listed("every"), F.lit("")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import os
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerkit.llm import (decontamination, language_model, ngram_join, packing, pii, quality, repeats, text, toxicity,
+from ledgerkit.llm import (decontamination, language_model, ngram_join, packing, pii, quality, queries, repeats, text, toxicity,
                            url_filter, vector_search)
 from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.tokens import Encoder
@@ -150,6 +151,37 @@ def test_personal_data_is_found_and_masked(spark, odd_docs, no_docs):
     assert pii.find_spans(no_docs).isEmpty()
 
 
+def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
+    """Certain spans by kind, with the patterns and checks written out once more."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)}
+    return {kind: [m.span() for m in re.finditer(pattern, text) if holds(m[0])] for kind, (pattern, holds) in rules.items()}
+
+
+def test_personal_data_report_matches_brute_force_also_for_repeated_rows(spark, tmp_path):
+    # Made-up personal data; ids repeat with the same text, with another one, and are missing.
+    texts = ["é ann.b@mail.example.com and 10.0.0.25", "call +1 (017) 555-7713, 4111 1111 1111 1111 or 10.0.0.256", "none", None]
+    rows = [(1, texts[0] * 3), (1, texts[0] * 3), (1, texts[1]), (2, texts[1]), (None, texts[0]), (None, texts[0]), (3, texts[2]), (4, texts[3])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    plain = []
+    for i, t in rows:
+        spans = plain_spans(t or "")
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, found in spans.items() for a, b in found)
+        plain.append((i or 0, *map(len, spans.values()), hashlib.sha256(listed.encode()).hexdigest()))
+    found = queries.personal_data(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256) for r in found) == sorted(plain)
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "to ann.b@mail.example.com", "a", "b")], "doc_id long, text string, _found string, _between string")
+    assert [tuple(r) for r in pii.redact(docs).collect()] == [(1, "to [EMAIL]", "a", "b")]
+
+
 def test_no_certain_span_survives_a_failed_match(spark):
     # Made-up personal data, next to digits that belong to no valid match.
     texts = ["call +1 (017) 555-7713 190.0.2.204 now", "no 4111 1111 1111 112 10.0.0.25", "+1 22 10.0.0.25 4111 1111 1111 1111",
