@@ -321,6 +321,22 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_components_take_few_shuffles(spark):
+    edges = spark.createDataFrame([(0, i) for i in range(1, 40)], "a long, b long")
+    spark.sparkContext.setJobGroup("components", "a star")
+    connected_components(edges, "a", "b").collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    assert 0 < len(stages) <= 24
+
+
+def test_the_bitmap_of_signatures_grows_with_them(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BITMAP_BITS", (15, 30))
+    sets = spark.range(2000).selectExpr("id AS key", "transform(sequence(1, 50), i -> xxhash64(id, i)) AS signatures")
+    assert 8 * len(ngram_join.with_several(sets, "key").value) >= 2 * 2000 * 50
+
+
 def test_repeated_rows_have_one_result_each(spark):
     text, other = " ".join(prose(120)), " ".join(prose(120))
     docs = spark.createDataFrame([(1, text, ""), (1, text, ""), (2, other, ""), (None, "short", ""), (None, "short", ""), (2, "x", "")], DOCS)
