@@ -278,7 +278,7 @@ def upsert_payments(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
     Only partitions that hold one of the ids are read and written. Applying
     the same deliveries again, or the deliveries in ``loaded_at`` order in
     several batches, gives the same table."""
-    table.merge(deliveries, star.merge_latest)
+    table.merge_by_part(deliveries, star.merge_latest_by_part)
     return table.read()
 
 

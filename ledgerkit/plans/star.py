@@ -26,13 +26,15 @@ from ledgerkit.plans.payments import cardholder_dimension, current_payments_cte
 from ledgerkit.sources.schemas import PAYMENTS as PAYMENTS_SCHEMA
 
 
-def _delivery_rank(payments: DataFrame, latest: bool) -> DataFrame:
+def _delivery_rank(payments: DataFrame, latest: bool, within: Sequence[str] = ()) -> DataFrame:
     """Number the deliveries of every id, first = kept (earliest or latest
-    ``loaded_at``; remaining ties by the whole row, so copies are interchangeable)."""
+    ``loaded_at``; remaining ties by the whole row, so copies are interchangeable).
+
+    All rows of an id have the same values in the columns ``within``."""
     ts = F.col("loaded_at").desc_nulls_last() if latest else F.col("loaded_at").asc_nulls_last()
-    rest = [F.col(c).asc_nulls_first() for c in sorted(payments.columns) if c not in ("id", "loaded_at")]
+    rest = [F.col(c).asc_nulls_first() for c in sorted(payments.columns) if c not in ("id", "loaded_at", *within)]
     return payments.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("id").orderBy(ts, *rest)))
+        "_rn", F.row_number().over(Window.partitionBy(*within, "id").orderBy(ts, *rest)))
 
 
 # DuckDB: the fact table of a key-enforcing load (first delivery per id) and
@@ -61,6 +63,11 @@ def merge_latest(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     return _delivery_rank(current.unionByName(deliveries), latest=True).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def merge_latest_by_part(rows: DataFrame) -> DataFrame:
+    """The rows that ``merge_latest`` keeps, of rows dealt by the column ``part``, which stay where they are."""
+    return _delivery_rank(rows, latest=True, within=["part"]).filter(F.col("_rn") == 1).drop("_rn")
+
+
 @dataclass
 class StarLoad:
     """The tables of one bulk load. ``deliveries`` holds every input row with

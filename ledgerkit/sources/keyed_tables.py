@@ -71,6 +71,18 @@ class KeyedTable:
         touched = self._rows([pair for pair in pairs if pair[0] in parts])
         self._commit(last, [pair for pair in pairs if pair[0] not in parts], change(touched, rows))
 
+    def merge_by_part(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that hold the given rows' keys by ``change`` of their rows and the given ones.
+
+        ``change`` gets both together, dealt by the column ``part``, which it
+        keeps. If it groups and sorts by ``part`` first, all rows move and are
+        sorted only once on their way into the table.
+        """
+        parts, (last, pairs) = self.parts_of(rows), self.version()
+        touched = self._rows([pair for pair in pairs if pair[0] in parts])
+        both = touched.unionByName(rows.select(*self.columns)).withColumn("part", self.part()).repartition("part")
+        self._write(last, [pair for pair in pairs if pair[0] not in parts], change(both).select(*self.columns, "part"))
+
     def _rows(self, pairs: list[tuple[int, str]]) -> DataFrame:
         if not pairs:
             return self.spark.createDataFrame([], self.schema)
@@ -78,11 +90,13 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
     def _commit(self, last: int, kept: list[tuple[int, str]], rows: DataFrame) -> None:
+        # Small partitions share a task, large ones are split over several.
+        self._write(last, kept, rows.select(*self.columns, self.part().alias("part")).hint("rebalance", "part"))
+
+    def _write(self, last: int, kept: list[tuple[int, str]], rows: DataFrame) -> None:
         write = uuid.uuid4().hex
         folder = f"{self.path}/rows/write={write}"
-        # Small partitions share a task, large ones are split over several.
-        (rows.select(*self.columns, self.part().alias("part")).hint("rebalance", "part")
-         .write.partitionBy("part").parquet(folder))
+        rows.write.partitionBy("part").parquet(folder)
         new = self.spark.read.schema("part int").parquet(folder).distinct().collect()
         pairs = [*kept, *((r.part, write) for r in new)] or [(-1, "")]
         (self.spark.createDataFrame(pairs, "part int, write string").coalesce(1)

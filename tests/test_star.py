@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerkit import jobs
 from ledgerkit.plans import payments as pay
@@ -74,6 +75,14 @@ def test_upsert_in_batches_equals_one_merge(spark, tmp_path):
         ("a", 12.0), ("b", 21.0), ("c", 30.0)]
 
 
+def test_upsert_moves_and_sorts_the_rows_of_a_partition_once(spark):
+    t = dt.datetime(2020, 1, 1)
+    dealt = _frame(spark, [_delivery("a", t, 10), _delivery("b", t, 20)]).withColumn("part", F.lit(1) + F.length("id")).repartition("part")
+    plan = star.merge_latest_by_part(dealt)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(part" in plan
+    assert [line.split("[")[1][:4] for line in plan.splitlines() if "Sort [" in line] == ["part"]
+
+
 def test_load_keeps_first_delivery_and_reports_skips(spark):
     t = [dt.datetime(2020, 1, 1, h) for h in range(1, 4)]
     deliveries = _frame(spark, [_delivery("a", t[0], 10), _delivery("a", t[1], 99),
