@@ -138,6 +138,15 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, monkeypatch, hot):
         assert bytes(r.kept) == bytes(b for j, b in enumerate(t) if j not in gone)
 
 
+def test_runs_are_compared_in_groups_of_like_size():
+    data = np.random.default_rng(5).integers(97, 123, 300_000).astype(np.uint8)
+    everything = np.full(1 << 10, 255, np.uint8)
+    _, first, _, representative = repeats.suspects(data, everything, np.zeros(1 << 10, np.uint8))
+    runs = np.diff(np.append(first, len(data) - repeats.LENGTH + 1))
+    size = np.bincount(repeats.group_of(representative, 4), runs, minlength=16)
+    assert size.sum() == len(data) - repeats.LENGTH + 1 and size.max() < 1.3 * size.mean()
+
+
 def test_personal_data_is_found_and_masked(spark, odd_docs, no_docs):
     # Made-up personal data.
     line = "🙂 mail ann.b@mail.example.com, call +1 (017) 555-7713 from 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111."
