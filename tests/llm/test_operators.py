@@ -340,6 +340,18 @@ def test_components_take_few_shuffles(spark):
     assert 0 < len(stages) <= 24
 
 
+def test_near_duplicates_take_few_shuffles(spark):
+    copies = [prose(60) for _ in range(4)]
+    docs = spark.createDataFrame([(i, " ".join(copies[i % 4] + [str(i)]), "") for i in range(24)], DOCS)
+    spark.sparkContext.setJobGroup("groups", "near copies")
+    found = {r.doc_id: r.component_id for r in ngram_join.group_documents(docs).collect()}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("groups") for s in tracker.getJobInfo(job).stageIds}
+    assert found == {i: i % 4 for i in range(24)}
+    assert 0 < len(stages) <= 160
+
+
 def test_the_bitmap_of_signatures_grows_with_them(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BITMAP_BITS", (15, 30))
     sets = spark.range(2000).selectExpr("id AS key", "transform(sequence(1, 50), i -> xxhash64(id, i)) AS signatures")
