@@ -103,7 +103,7 @@ def decline_classifier(current: DataFrame, merchants: DataFrame, cards: DataFram
     """Train on rows before ``cutoff``, save the model at ``model_path``, score
     the rows from ``cutoff`` on. Returns the scores and their ROC AUC."""
     features = decline_features(current, merchants, cards).persist()
-    model = train_decline_model(features, cutoff)
-    model.write().save(model_path)
-    scored = score_declines(model, features, cutoff)
+    train_decline_model(features, cutoff).write().save(model_path)
+    # A fitted model holds its training summary and with it the session, which can't always be sent to tasks.
+    scored = score_declines(PipelineModel.load(model_path), features, cutoff)
     return scored.select("id", "p_declined"), area_under_roc(scored)
